@@ -13,17 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawprint.operators import photos as photo_ops
 from pawprint.operators import runs as run_ops
 from pawprint.operators import samples as sample_ops
-from pawprint.operators import svm
 from pawprint.plans import experiments as exp
-from pawprint.plans import ingest, report
+from pawprint.plans import extraction, ingest, report
 from pawprint.session import work_dir
 from pawprint.sources import feature_lines as fl
 from pawprint.sources import model_store as ms
+from pawprint.sources import photos as ph
 from pawprint.sources import requests as rq
 from pawprint.sources import run_files as rf
-from pawprint.tables import read_table
+from pawprint.streaming import jobs as streams
+from pawprint.tables import read_table, table_path
 
 #: Grid of the sweep jobs: thresholds and iteration counts.
 SWEEP_THRESHOLDS = (50, 100, 150)
@@ -399,3 +401,100 @@ def approx_distinct_runs(spark: SparkSession, root: str) -> DataFrame:
 def late_run_files(spark: SparkSession, root: str) -> DataFrame:
     """Result files that landed over a day after newer runs had landed."""
     return report.late_run_files(read_table(spark, root, "run_files"))
+
+
+# --------------------------------------------------------------------------
+# Photos and extraction
+# --------------------------------------------------------------------------
+
+def decode_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed photo decoded by its bytes: size, channels and pixels, or not decodable."""
+    return ph.decode_photos(read_table(spark, root, "image_files"))
+
+
+def photo_class_index(spark: SparkSession, root: str) -> DataFrame:
+    """Class name and sample index of every listed path, as extraction names rows."""
+    return ph.photo_class_index(read_table(spark, root, "image_files"))
+
+
+def quarantine_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Latest photos that cannot enter extraction, with the first reason."""
+    return photo_ops.quarantine_photos(read_table(spark, root, "image_files"))
+
+
+def resize_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Usable photos resized to 224 x 224 RGB by nearest neighbour."""
+    return photo_ops.resize_photos(read_table(spark, root, "image_files"))
+
+
+def normalize_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Resized photos as network input tensors."""
+    return photo_ops.normalize_photos(photo_ops.resize_photos(read_table(spark, root, "image_files")))
+
+
+def embed_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Usable photos embedded to 4,096 values (stand-in network unless one is supplied)."""
+    return photo_ops.embed_photos(read_table(spark, root, "image_files"))
+
+
+def extract_features(spark: SparkSession, root: str) -> DataFrame:
+    """Whole extraction: decode, resize, normalise, embed and write feature rows."""
+    return extraction.extract_features(read_table(spark, root, "image_files"), work_dir(spark, "extract_features"))
+
+
+def photo_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per class: decodable, grey, alpha, non-square and failed photos."""
+    return photo_ops.photo_quality_counts(read_table(spark, root, "image_files"))
+
+
+def duplicate_photo_content(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of different paths with identical latest bytes."""
+    return photo_ops.duplicate_photo_content(read_table(spark, root, "image_files"))
+
+
+def photos_pending_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Usable photos without a sample yet or changed after it; written as the next run's input."""
+    return extraction.write_pending(read_table(spark, root, "image_files"), samples_of(spark, root),
+                                    work_dir(spark, "photos_pending_extraction"))
+
+
+def feature_photo_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per class: samples with and without a photo, and photos without a sample."""
+    return photo_ops.feature_photo_coverage(read_table(spark, root, "image_files"), samples_of(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Streaming
+# --------------------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
+    path = table_path(root, name)
+    return streams.stream_parquet(spark, path, spark.read.parquet(path).schema)
+
+
+def stream_feature_files(spark: SparkSession, root: str) -> DataFrame:
+    """Samples table kept by a stream over arriving feature lines."""
+    return streams.stream_feature_files(_stream_of(spark, root, "feature_lines"),
+                                        work_dir(spark, "stream_feature_files"))
+
+
+def stream_extraction_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily valid lines and distinct samples per class, kept by a stream."""
+    return streams.stream_extraction_counts(_stream_of(spark, root, "feature_lines"),
+                                            work_dir(spark, "stream_extraction_counts"))
+
+
+def stream_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """De-duplicated runs table kept by a stream over landing result files."""
+    return streams.stream_run_report(_stream_of(spark, root, "run_files"), work_dir(spark, "stream_run_report"))
+
+
+def hourly_run_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly records and files per mode, kept by a stream over landing result files."""
+    return streams.hourly_run_counts(_stream_of(spark, root, "run_files"), work_dir(spark, "hourly_run_counts"))
+
+
+def stream_extract_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows appended by a stream that embeds photos as they land."""
+    return streams.stream_extract_features(_stream_of(spark, root, "image_files"),
+                                           work_dir(spark, "stream_extract_features"))
