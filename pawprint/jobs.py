@@ -25,7 +25,7 @@ from pawprint.sources import photos as ph
 from pawprint.sources import requests as rq
 from pawprint.sources import run_files as rf
 from pawprint.streaming import jobs as streams
-from pawprint.tables import read_table, table_path
+from pawprint.tables import parallelism, read_table, table_path
 
 #: Grid of the sweep jobs: thresholds and iteration counts.
 SWEEP_THRESHOLDS = (50, 100, 150)
@@ -37,7 +37,7 @@ SWEEP_ITERATIONS = (10, 25, 50)
 # --------------------------------------------------------------------------
 
 def parsed_lines(spark: SparkSession, root: str) -> DataFrame:
-    return fl.parse_feature_lines(read_table(spark, root, "feature_lines"))
+    return fl.parse_feature_lines(read_table(spark, root, "feature_lines", parallelism(spark)))
 
 
 def samples_of(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ def parse_feature_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_feature_lines(spark: SparkSession, root: str) -> DataFrame:
     """Non-blank invalid feature lines with the first rule they break."""
-    return fl.quarantine_feature_lines(read_table(spark, root, "feature_lines"))
+    return fl.quarantine_feature_lines(read_table(spark, root, "feature_lines", parallelism(spark)))
 
 
 def latest_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +98,7 @@ def latest_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_feature_files(spark: SparkSession, root: str) -> DataFrame:
     """Validate, quarantine and de-duplicate feature lines into a written samples table."""
-    return ingest.ingest_feature_lines(read_table(spark, root, "feature_lines"),
+    return ingest.ingest_feature_lines(read_table(spark, root, "feature_lines", parallelism(spark)),
                                        work_dir(spark, "ingest_feature_files"))
 
 
@@ -409,58 +409,58 @@ def late_run_files(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_photos(spark: SparkSession, root: str) -> DataFrame:
     """Every listed photo decoded by its bytes: size, channels and pixels, or not decodable."""
-    return ph.decode_photos(read_table(spark, root, "image_files"))
+    return ph.decode_photos(read_table(spark, root, "image_files", parallelism(spark)))
 
 
 def photo_class_index(spark: SparkSession, root: str) -> DataFrame:
     """Class name and sample index of every listed path, as extraction names rows."""
-    return ph.photo_class_index(read_table(spark, root, "image_files"))
+    return ph.photo_class_index(read_table(spark, root, "image_files", parallelism(spark)))
 
 
 def quarantine_photos(spark: SparkSession, root: str) -> DataFrame:
     """Latest photos that cannot enter extraction, with the first reason."""
-    return photo_ops.quarantine_photos(read_table(spark, root, "image_files"))
+    return photo_ops.quarantine_photos(read_table(spark, root, "image_files", parallelism(spark)))
 
 
 def resize_photos(spark: SparkSession, root: str) -> DataFrame:
     """Usable photos resized to 224 x 224 RGB by nearest neighbour."""
-    return photo_ops.resize_photos(read_table(spark, root, "image_files"))
+    return photo_ops.resize_photos(read_table(spark, root, "image_files", parallelism(spark)))
 
 
 def normalize_photos(spark: SparkSession, root: str) -> DataFrame:
     """Resized photos as network input tensors."""
-    return photo_ops.normalize_photos(photo_ops.resize_photos(read_table(spark, root, "image_files")))
+    return photo_ops.normalize_photos(photo_ops.resize_photos(read_table(spark, root, "image_files", parallelism(spark))))
 
 
 def embed_photos(spark: SparkSession, root: str) -> DataFrame:
     """Usable photos embedded to 4,096 values (stand-in network unless one is supplied)."""
-    return photo_ops.embed_photos(read_table(spark, root, "image_files"))
+    return photo_ops.embed_photos(read_table(spark, root, "image_files", parallelism(spark)))
 
 
 def extract_features(spark: SparkSession, root: str) -> DataFrame:
     """Whole extraction: decode, resize, normalise, embed and write feature rows."""
-    return extraction.extract_features(read_table(spark, root, "image_files"), work_dir(spark, "extract_features"))
+    return extraction.extract_features(read_table(spark, root, "image_files", parallelism(spark)), work_dir(spark, "extract_features"))
 
 
 def photo_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per class: decodable, grey, alpha, non-square and failed photos."""
-    return photo_ops.photo_quality_counts(read_table(spark, root, "image_files"))
+    return photo_ops.photo_quality_counts(read_table(spark, root, "image_files", parallelism(spark)))
 
 
 def duplicate_photo_content(spark: SparkSession, root: str) -> DataFrame:
     """Groups of different paths with identical latest bytes."""
-    return photo_ops.duplicate_photo_content(read_table(spark, root, "image_files"))
+    return photo_ops.duplicate_photo_content(read_table(spark, root, "image_files", parallelism(spark)))
 
 
 def photos_pending_extraction(spark: SparkSession, root: str) -> DataFrame:
     """Usable photos without a sample yet or changed after it; written as the next run's input."""
-    return extraction.write_pending(read_table(spark, root, "image_files"), samples_of(spark, root),
+    return extraction.write_pending(read_table(spark, root, "image_files", parallelism(spark)), samples_of(spark, root),
                                     work_dir(spark, "photos_pending_extraction"))
 
 
 def feature_photo_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per class: samples with and without a photo, and photos without a sample."""
-    return photo_ops.feature_photo_coverage(read_table(spark, root, "image_files"), samples_of(spark, root))
+    return photo_ops.feature_photo_coverage(read_table(spark, root, "image_files", parallelism(spark)), samples_of(spark, root))
 
 
 # --------------------------------------------------------------------------

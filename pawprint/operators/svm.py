@@ -165,11 +165,12 @@ def _predict(margins: np.ndarray, thr: np.ndarray) -> np.ndarray:
 
 
 def _score_kernel(bc, dim: int, split: str):
-    """Per-model counts over the selected rows: rows, wrong, target rows, target wrong, hinge sum."""
+    """Per-model counts over the selected rows: rows, wrong, target rows, target wrong, hinge sum,
+    and the row count of the other split."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         s = bc.value
         k = len(s["c1"])
-        acc = np.zeros((k, 5))
+        acc = np.zeros((k, 6))
         for batch in batches:
             for start in range(0, len(batch), ROWS_PER_PRODUCT):
                 part = batch.slice(start, ROWS_PER_PRODUCT)
@@ -182,17 +183,20 @@ def _score_kernel(bc, dim: int, split: str):
                 wrong = member & (pred != label)
                 target = member & (label == 0.0)
                 hinge = np.where(member, np.maximum(0.0, 1.0 - sign * margins), 0.0)
+                other, _ = _selection(names, idx, s["codes"], s["c1"], s["c2"], s["rest"], s["n"],
+                                      train=(split != "train"))
+                acc[:, 5] += other.sum(axis=0)
                 acc[:, 0] += member.sum(axis=0)
                 acc[:, 1] += wrong.sum(axis=0)
                 acc[:, 2] += target.sum(axis=0)
                 acc[:, 3] += (wrong & target).sum(axis=0)
                 acc[:, 4] += hinge.sum(axis=0)
-        keep = np.nonzero(acc[:, 0])[0]
+        keep = np.nonzero(acc[:, 0] + acc[:, 5])[0]
         if len(keep):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keep.astype(np.int32))] + [pa.array(acc[keep, j].astype(np.int64)) for j in range(4)]
-                + [pa.array(acc[keep, 4])],
-                names=["model", "rows", "wrong", "target_rows", "target_wrong", "hinge_sum"],
+                + [pa.array(acc[keep, 4]), pa.array(acc[keep, 5].astype(np.int64))],
+                names=["model", "rows", "wrong", "target_rows", "target_wrong", "hinge_sum", "other_rows"],
             )
     return run
 
@@ -241,6 +245,40 @@ def _trajectory_rows(samples: DataFrame, trajectories: Sequence[tuple]) -> DataF
     return rows
 
 
+#: Largest total size of per-task partial gradients fetched without a shuffle.
+DIRECT_PARTIALS_BYTES = 64 << 20
+
+
+def _sum_partials(partial: DataFrame, k: int, dim: int, partitions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add the per-task partial gradients of one pass.
+
+    When all partials together are small (tasks x models x dim doubles within
+    :data:`DIRECT_PARTIALS_BYTES`) they are fetched as Arrow and added on the
+    driver, which saves a shuffle stage per iteration. Otherwise a grouped
+    ``Summarizer.sum`` adds them on the executors with map-side combining and
+    only one vector per model reaches the driver.
+    """
+    grads = np.zeros((k, dim))
+    n_rows = np.zeros(k, dtype=np.int64)
+    if partitions * k * dim * 8 <= DIRECT_PARTIALS_BYTES:
+        table = partial.toArrow()
+        models = table.column("model").to_numpy()
+        counts = table.column("n_rows").to_numpy()
+        values = np.asarray(table.column("grad").combine_chunks().flatten().to_numpy(), dtype=np.float64)
+        values = values.reshape(len(models), dim)
+        np.add.at(grads, models, values)
+        np.add.at(n_rows, models, counts)
+        return grads, n_rows
+    summed = partial.groupBy("model").agg(
+        F.sum("n_rows").alias("n_rows"),
+        vector_to_array(Summarizer.sum(array_to_vector("grad"))).alias("grad"),
+    ).collect()
+    for r in summed:
+        grads[r["model"]] = np.asarray(r["grad"], dtype=np.float64)
+        n_rows[r["model"]] = r["n_rows"]
+    return grads, n_rows
+
+
 def _train_group(spark: SparkSession, rows: DataFrame, trajectories: list[tuple], dim: int,
                  snapshots: dict[tuple, set[int]]) -> dict[tuple, dict[int, TrainedModel]]:
     """Run a group of trajectories to their largest iteration count."""
@@ -254,6 +292,7 @@ def _train_group(spark: SparkSession, rows: DataFrame, trajectories: list[tuple]
     done_at = np.zeros(k, dtype=np.int64)
     out: dict[tuple, dict[int, TrainedModel]] = {t: {} for t in trajectories}
     schema = "model int, n_rows long, grad array<double>"
+    partitions = rows.rdd.getNumPartitions()
     t = 0
     while running.any():
         t += 1
@@ -261,18 +300,10 @@ def _train_group(spark: SparkSession, rows: DataFrame, trajectories: list[tuple]
         state = {"codes": codes, "c1": c1[live], "c2": c2[live], "rest": rest[live], "n": n[live], "w": w[live]}
         bc = spark.sparkContext.broadcast(state)
         try:
-            partial = rows.mapInArrow(_gradient_kernel(bc, dim), schema)
-            summed = partial.groupBy("model").agg(
-                F.sum("n_rows").alias("n_rows"),
-                vector_to_array(Summarizer.sum(array_to_vector("grad"))).alias("grad"),
-            ).collect()
+            grads, n_rows = _sum_partials(rows.mapInArrow(_gradient_kernel(bc, dim), schema),
+                                          len(live), dim, partitions)
         finally:
             bc.destroy()
-        grads = np.zeros((len(live), dim))
-        n_rows = np.zeros(len(live), dtype=np.int64)
-        for r in summed:
-            grads[r["model"]] = np.asarray(r["grad"], dtype=np.float64)
-            n_rows[r["model"]] = r["n_rows"]
         if t == 1:
             counts[live] = n_rows
         eta = STEP_SIZE / math.sqrt(t)
@@ -321,14 +352,20 @@ def train_many(samples: DataFrame, experiments: Iterable[Experiment], dim: int =
         snapshots.setdefault(traj, set()).add(max(int(e.iterations), 0))
         orient[e] = (traj, sign)
     trajectories = sorted(snapshots)
-    rows = materialize(_trajectory_rows(samples, trajectories))
+    # Rows already cached by the caller are only filtered; otherwise they are
+    # computed once here for all the passes.
+    own = not samples.is_cached
+    rows = _trajectory_rows(samples, trajectories)
+    if own:
+        rows = materialize(rows)
     results: dict[tuple, dict[int, TrainedModel]] = {}
     try:
         for start in range(0, len(trajectories), MAX_MODELS_PER_PASS):
             group = trajectories[start:start + MAX_MODELS_PER_PASS]
             results.update(_train_group(spark, rows, group, dim, snapshots))
     finally:
-        release(rows)
+        if own:
+            release(rows)
     trained = {}
     for e in wanted:
         traj, sign = orient[e]
@@ -366,7 +403,8 @@ def score_counts(samples: DataFrame, bank: ModelBank, split: str = "test", dim:
     ``split`` is ``"test"`` (index above the threshold) or ``"train"``. Each
     task adds its rows into one small vector of counts per model; a grouped sum
     combines the tasks. Returns columns model, rows, wrong, target_rows,
-    target_wrong, hinge_sum; models without selected rows are absent.
+    target_wrong, hinge_sum and other_rows (rows of the opposite split);
+    models without any row in either split are absent.
     """
     spark = samples.sparkSession
     rows = samples.select("class_name", "sample_index", "features")
@@ -375,14 +413,15 @@ def score_counts(samples: DataFrame, bank: ModelBank, split: str = "test", dim:
         bc = spark.sparkContext.broadcast(_bank_state(group))
         scored = rows.mapInArrow(
             _score_kernel(bc, dim, split),
-            "model int, rows long, wrong long, target_rows long, target_wrong long, hinge_sum double",
+            "model int, rows long, wrong long, target_rows long, target_wrong long, hinge_sum double, "
+            "other_rows long",
         ).withColumn("model", F.col("model") + F.lit(offset))
         parts.append(scored)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.groupBy("model").agg(
-        *[F.sum(c).alias(c) for c in ("rows", "wrong", "target_rows", "target_wrong", "hinge_sum")]
+        *[F.sum(c).alias(c) for c in ("rows", "wrong", "target_rows", "target_wrong", "hinge_sum", "other_rows")]
     )
 
 

@@ -2,10 +2,10 @@
 
 Iterative training reads the same training rows once per iteration, so those
 rows are materialised once. Where the cluster names a shared checkpoint folder
-(``spark.checkpoint.dir``) they are checkpointed there, which survives the loss
-of executors without recomputing the parse and de-duplication. Without one the
-rows are persisted with spill to disk and Spark recomputes lost blocks from
-lineage.
+(``spark.checkpoint.dir``) they are written there as a table, which survives
+the loss of executors without recomputing the parse and de-duplication.
+Without one the rows are persisted with spill to disk and Spark recomputes
+lost blocks from lineage.
 """
 
 from __future__ import annotations
@@ -54,18 +54,41 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+_WRITTEN: dict[int, str] = {}
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for repeated use and cut its lineage when possible."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    """Compute ``df`` once for repeated use and cut its lineage when possible.
+
+    With a shared checkpoint folder the rows are written there once as a
+    Parquet table and read back, so the plan is computed a single time and a
+    lost executor re-reads the table instead of recomputing the plan. The
+    result is also kept in executor memory, spilling to disk, for fast
+    repeated passes. :func:`release` drops the cache and the table.
+    """
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    path = None
+    if folder:
+        path = f"{folder.rstrip('/')}/pawprint-rows-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        df = spark.read.parquet(path)
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.count()
+    if path:
+        _WRITTEN[id(persisted)] = path
     return persisted
 
 
 def release(df: DataFrame) -> None:
-    """Drop the cached blocks of a DataFrame made by :func:`materialize`."""
+    """Drop the cached blocks of a DataFrame made by :func:`materialize`, and its table."""
     df.unpersist(blocking=False)
+    path = _WRITTEN.pop(id(df), None)
+    if path:
+        spark = df.sparkSession
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
