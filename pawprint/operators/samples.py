@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawprint.functions.vectors import l2_norm, nonzero_count, vector_sum
+from pawprint.sources.feature_lines import FEATURE_LINE_CTES_SQL
 
 #: The class2 value that turns an experiment into one-vs-rest.
 ALL_CLASSES = "All"
@@ -222,3 +223,105 @@ def sample_drift(parsed: DataFrame) -> DataFrame:
         F.aggregate("_d", F.lit(0.0), lambda acc, d: F.greatest(acc, F.abs(d))).alias("max_abs_diff"),
         F.size(F.filter("_d", lambda d: d != 0.0)).alias("n_changed"),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over a ``feature_lines`` view.
+# --------------------------------------------------------------------------
+
+#: Adds ``latest`` (one sample per key) and ``target`` (the class with the
+#: most samples, ties to the smallest name) to the feature-line expressions.
+SAMPLE_CTES_SQL = FEATURE_LINE_CTES_SQL + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY class_name, sample_index
+                                 ORDER BY written_at DESC, file_path, line_no) AS rn,
+           count(*) OVER (PARTITION BY class_name, sample_index) AS n_rows
+    FROM parsed
+),
+latest AS (
+    SELECT class_name, sample_index, features, file_path, written_at, n_rows FROM ranked WHERE rn = 1
+),
+target AS (
+    SELECT class_name AS class1 FROM latest GROUP BY class_name
+    ORDER BY count(*) DESC, class_name LIMIT 1
+)
+"""
+
+LATEST_SAMPLES_SQL = f"""
+WITH {SAMPLE_CTES_SQL}
+SELECT class_name, sample_index, features, file_path, written_at, n_rows FROM latest
+"""
+
+CLASS_SAMPLE_COUNTS_SQL = f"""
+WITH {SAMPLE_CTES_SQL}
+SELECT class_name, count(*) AS n_samples, min(sample_index) AS min_index, max(sample_index) AS max_index,
+       max(sample_index) - min(sample_index) + 1 - count(*) AS n_missing
+FROM latest GROUP BY class_name
+"""
+
+INDEX_GAPS_SQL = f"""
+WITH {SAMPLE_CTES_SQL},
+nexts AS (
+    SELECT class_name, sample_index,
+           lead(sample_index) OVER (PARTITION BY class_name ORDER BY sample_index) AS nxt
+    FROM latest
+)
+SELECT class_name, sample_index + 1 AS gap_start, nxt - 1 AS gap_end,
+       CAST(nxt - sample_index - 1 AS BIGINT) AS gap_length
+FROM nexts WHERE nxt - sample_index > 1
+"""
+
+FEATURE_VECTOR_STATS_SQL = f"""
+WITH {SAMPLE_CTES_SQL}
+SELECT class_name, sample_index,
+       CAST(len(list_filter(features, lambda v: v <> 0)) AS INTEGER) AS n_nonzero,
+       sqrt(list_sum(list_transform(features, lambda v: v * v))) AS l2_norm,
+       list_max(features) AS max_value,
+       list_sum(features) AS value_sum
+FROM latest
+"""
+
+SAMPLE_CONFLICTS_SQL = f"""
+WITH {SAMPLE_CTES_SQL}
+SELECT class_name, sample_index, count(*) AS n_rows, count(DISTINCT features) AS n_vectors,
+       min(written_at) AS first_written_at, max(written_at) AS last_written_at
+FROM parsed GROUP BY class_name, sample_index HAVING count(DISTINCT features) >= 2
+"""
+
+SELECT_CLASSES_SQL = f"""
+WITH {SAMPLE_CTES_SQL}
+SELECT class_name, sample_index FROM latest
+"""
+
+BINARY_LABELS_SQL = f"""
+WITH {SAMPLE_CTES_SQL}
+SELECT class_name, sample_index, CASE WHEN class_name = (SELECT class1 FROM target) THEN 0.0 ELSE 1.0 END AS label
+FROM latest
+"""
+
+TRAIN_SPLIT_SQL = f"""
+WITH {SAMPLE_CTES_SQL}
+SELECT class_name, sample_index, CASE WHEN class_name = (SELECT class1 FROM target) THEN 0.0 ELSE 1.0 END AS label
+FROM latest WHERE sample_index <= 100
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH {SAMPLE_CTES_SQL}
+SELECT class_name, sample_index, CASE WHEN class_name = (SELECT class1 FROM target) THEN 0.0 ELSE 1.0 END AS label
+FROM latest WHERE sample_index > 100
+"""
+
+SPLIT_COUNTS_SQL = f"""
+WITH {SAMPLE_CTES_SQL}
+SELECT count(*) FILTER (WHERE sample_index <= 100) AS train_rows,
+       count(*) FILTER (WHERE sample_index > 100) AS test_rows,
+       count(*) FILTER (WHERE sample_index <= 100 AND class_name = (SELECT class1 FROM target)) AS train_class1_rows,
+       count(*) FILTER (WHERE sample_index > 100 AND class_name = (SELECT class1 FROM target)) AS test_class1_rows
+FROM latest
+"""
+
+APPROX_DISTINCT_SAMPLES_EXACT_SQL = f"""
+WITH {SAMPLE_CTES_SQL}
+SELECT class_name, count(*) AS n_rows, count(DISTINCT sample_index) AS approx_distinct
+FROM parsed GROUP BY class_name
+"""

@@ -1,8 +1,54 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Reference SQL (DuckDB dialect) stating what jobs return, by job name.
 
-Each constant reads the raw tables as views named after them and returns the
-same columns as the job of the same name. Tests compare the Spark jobs with
-these statements on generated and shipped tables.
+Each statement reads the raw tables as views named after them
+(``feature_lines``, ``image_files``, ``svm_models``, ``run_files``,
+``run_requests``) and returns the columns of the job of the same name, with
+the same parameter choices (the class with the most samples as target, the
+newest usable model for single-model jobs). The statements live beside the
+code of their jobs; this module only indexes them. Jobs whose results depend
+on training, sketches or measured time have no entry.
 """
 
-ORACLES: dict[str, str] = {}
+from pawprint.operators import runs, samples
+from pawprint.plans import report
+from pawprint.sources import feature_lines, model_store, photos, requests, run_files
+
+ORACLES: dict[str, str] = {
+    "parse_feature_lines": feature_lines.PARSE_FEATURE_LINES_SQL,
+    "quarantine_feature_lines": feature_lines.QUARANTINE_FEATURE_LINES_SQL,
+    "latest_samples": samples.LATEST_SAMPLES_SQL,
+    "ingest_feature_files": samples.LATEST_SAMPLES_SQL,
+    "stream_feature_files": samples.LATEST_SAMPLES_SQL,
+    "class_sample_counts": samples.CLASS_SAMPLE_COUNTS_SQL,
+    "index_gaps": samples.INDEX_GAPS_SQL,
+    "feature_vector_stats": samples.FEATURE_VECTOR_STATS_SQL,
+    "sample_conflicts": samples.SAMPLE_CONFLICTS_SQL,
+    "select_classes": samples.SELECT_CLASSES_SQL,
+    "binary_labels": samples.BINARY_LABELS_SQL,
+    "train_split": samples.TRAIN_SPLIT_SQL,
+    "holdout_split": samples.HOLDOUT_SPLIT_SQL,
+    "split_counts": samples.SPLIT_COUNTS_SQL,
+    "normalize_requests": requests.NORMALIZE_REQUESTS_SQL,
+    "split_counts_by_request": report.SPLIT_COUNTS_BY_REQUEST_SQL,
+    "majority_baseline_error": report.MAJORITY_BASELINE_ERROR_SQL,
+    "run_keys": report.RUN_KEYS_SQL,
+    "pending_configs": report.PENDING_CONFIGS_SQL,
+    "latest_models": model_store.LATEST_MODELS_SQL,
+    "first_saved_models": model_store.FIRST_SAVED_MODELS_SQL,
+    "load_model": model_store.LOAD_MODEL_SQL,
+    "model_weight_summary": model_store.MODEL_WEIGHT_SUMMARY_SQL,
+    "top_weight_dimensions": model_store.TOP_WEIGHT_DIMENSIONS_SQL,
+    "scan_run_files": run_files.SCAN_RUN_FILES_SQL,
+    "convert_run_files": run_files.SCAN_RUN_FILES_SQL,
+    "quarantine_run_files": run_files.QUARANTINE_RUN_FILES_SQL,
+    "late_run_files": run_files.LATE_RUN_FILES_SQL,
+    "dedupe_runs": runs.DEDUPE_RUNS_SQL,
+    "stream_run_report": runs.DEDUPE_RUNS_SQL,
+    "run_config_summary": runs.RUN_CONFIG_SUMMARY_SQL,
+    "conflicting_run_errors": runs.CONFLICTING_RUN_ERRORS_SQL,
+    "inferred_model_reuse": runs.INFERRED_MODEL_REUSE_SQL,
+    "best_run_per_pair": runs.BEST_RUN_PER_PAIR_SQL,
+    "error_pivot": runs.ERROR_PIVOT_SQL,
+    "hourly_run_counts": runs.HOURLY_RUN_COUNTS_SQL,
+    "photo_class_index": photos.PHOTO_CLASS_INDEX_SQL,
+}

@@ -14,7 +14,8 @@ from pawprint.operators.samples import ALL_CLASSES, DEFAULT_ITERATIONS, DEFAULT_
 from pawprint.functions.vectors import squared_norm
 from pawprint.session import has_files, materialize, release
 from pawprint.sources import run_files as rf
-from pawprint.sources.model_store import CONFIG, USABLE_DIM, model_key, usable
+from pawprint.sources.model_store import CONFIG, LATEST_MODELS_SQL, USABLE_DIM, model_key, usable
+from pawprint.sources.requests import REQUEST_CTES_SQL
 
 #: Half the L2 penalty of training: the objective's weight term is 0.005 * |w|^2.
 HALF_REG = svm.REG_PARAM / 2
@@ -312,3 +313,67 @@ def late_run_files(files: DataFrame, hours: int = 24) -> DataFrame:
         return materialize(result)
     finally:
         release(ranged)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw table views.
+# --------------------------------------------------------------------------
+
+_COUNTS_SQL = f"""
+WITH {REQUEST_CTES_SQL},
+configs AS (SELECT DISTINCT class1, class2, nb_training_data FROM runnable),
+config_counts AS (
+    SELECT c.class1, c.class2, c.nb_training_data,
+        count(l.class_name) FILTER (WHERE l.sample_index <= c.nb_training_data) AS train_rows,
+        count(l.class_name) FILTER (WHERE l.sample_index > c.nb_training_data) AS test_rows,
+        count(l.class_name) FILTER (WHERE l.sample_index <= c.nb_training_data AND l.class_name = c.class1)
+            AS train_class1_rows,
+        count(l.class_name) FILTER (WHERE l.sample_index > c.nb_training_data AND l.class_name = c.class1)
+            AS test_class1_rows
+    FROM configs c LEFT JOIN latest l
+      ON c.class2 = 'All' OR l.class_name = c.class1 OR l.class_name = c.class2
+    GROUP BY c.class1, c.class2, c.nb_training_data
+),
+by_request AS (
+    SELECT r.request_id, k.train_rows, k.test_rows, k.train_class1_rows, k.test_class1_rows
+    FROM runnable r JOIN config_counts k USING (class1, class2, nb_training_data)
+)
+"""
+
+SPLIT_COUNTS_BY_REQUEST_SQL = _COUNTS_SQL + """
+SELECT request_id, train_rows, test_rows, train_class1_rows, test_class1_rows FROM by_request
+"""
+
+MAJORITY_BASELINE_ERROR_SQL = _COUNTS_SQL + """
+SELECT request_id, test_rows,
+    CASE WHEN test_rows > 0 THEN test_class1_rows / test_rows END AS rest_error,
+    CASE WHEN test_rows > 0 THEN
+        CASE WHEN train_class1_rows * 2 >= train_rows THEN (test_rows - test_class1_rows) / test_rows
+             ELSE test_class1_rows / test_rows END
+    END AS majority_error
+FROM by_request
+"""
+
+RUN_KEYS_SQL = f"""
+WITH {REQUEST_CTES_SQL}
+SELECT request_id,
+    concat_ws('_', 'model', class1, class2, CAST(nb_training_data AS VARCHAR), CAST(iteration_model AS VARCHAR))
+        AS model_key,
+    concat_ws('_', class1, class2, strftime(requested_at AT TIME ZONE 'UTC', '%Y%m%d%H%M%S')) || '.json'
+        AS single_name,
+    concat_ws('_', 'result', class1, class2, CAST(nb_training_data AS VARCHAR), CAST(iteration_model AS VARCHAR),
+              strftime(requested_at AT TIME ZONE 'UTC', '%Y%m%d%H%M%S')) || '.json' AS sweep_name
+FROM runnable
+"""
+
+PENDING_CONFIGS_SQL = f"""
+WITH {REQUEST_CTES_SQL},
+models AS ({LATEST_MODELS_SQL}),
+stored AS (SELECT DISTINCT class1, class2, nb_training_data, iteration_model FROM models WHERE len(weights) = 4096)
+SELECT r.class1, r.class2, r.nb_training_data, r.iteration_model, count(*) AS n_requests,
+       min(r.requested_at) AS first_requested_at, max(r.requested_at) AS last_requested_at,
+       bool_or(r.force) AS any_force,
+       bool_or(s.class1 IS NOT NULL) AS has_model
+FROM runnable r LEFT JOIN stored s USING (class1, class2, nb_training_data, iteration_model)
+GROUP BY r.class1, r.class2, r.nb_training_data, r.iteration_model
+"""

@@ -119,3 +119,49 @@ def feature_line(class_name: Column, sample_index: Column, features: Column) ->
         sample_index.cast("string"),
         F.array_join(F.transform(features, lambda v: v.cast("string")), SEPARATOR),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over a ``feature_lines`` view, stating the same rules.
+# --------------------------------------------------------------------------
+
+#: Common table expressions: ``checked`` (non-blank lines with their first
+#: failing rule) and ``parsed`` (valid lines as samples).
+FEATURE_LINE_CTES_SQL = r"""
+nonblank AS (
+    SELECT file_path, line_no, written_at, line, string_split(line, ', ') AS f
+    FROM feature_lines
+    WHERE NOT regexp_full_match(line, '\s*')
+),
+checked AS (
+    SELECT file_path, line_no, written_at, f, CAST(len(f) AS INTEGER) AS n_fields,
+        CASE
+            WHEN len(f) <> 4098 THEN 'field_count'
+            WHEN f[1] = '' THEN 'empty_class'
+            WHEN NOT regexp_full_match(f[2], '\s*[+-]?[0-9]+\s*')
+                 OR TRY_CAST(trim(f[2], E' \t\r\n\f\v') AS INTEGER) IS NULL THEN 'bad_index'
+            WHEN NOT list_bool_and(list_transform(f[3:], lambda x: regexp_full_match(
+                     x, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'))) THEN 'bad_value'
+            WHEN NOT list_bool_and(list_transform(f[3:], lambda x: coalesce(
+                     isfinite(TRY_CAST(trim(x, E' \t\r\n\f\v') AS DOUBLE)), false))) THEN 'bad_value'
+        END AS reason
+    FROM nonblank
+),
+parsed AS (
+    SELECT file_path, line_no, written_at, f[1] AS class_name,
+        CAST(trim(f[2], E' \t\r\n\f\v') AS INTEGER) AS sample_index,
+        list_transform(f[3:], lambda x: CAST(trim(x, E' \t\r\n\f\v') AS DOUBLE)) AS features
+    FROM checked
+    WHERE reason IS NULL
+)
+"""
+
+PARSE_FEATURE_LINES_SQL = f"""
+WITH {FEATURE_LINE_CTES_SQL}
+SELECT file_path, line_no, written_at, class_name, sample_index, features FROM parsed
+"""
+
+QUARANTINE_FEATURE_LINES_SQL = f"""
+WITH {FEATURE_LINE_CTES_SQL}
+SELECT file_path, line_no, written_at, n_fields, reason FROM checked WHERE reason IS NOT NULL
+"""

@@ -142,3 +142,56 @@ class ModelStore:
         """Append only configurations the store does not hold yet."""
         missing = models.join(self.read().select(*CONFIG).distinct(), list(CONFIG), "left_anti")
         self.save(missing)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over an ``svm_models`` view.
+# --------------------------------------------------------------------------
+
+_RESOLVED_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY class1, class2, nb_training_data, iteration_model
+                                 ORDER BY saved_at {direction}, model_key) AS rn,
+           count(*) OVER (PARTITION BY class1, class2, nb_training_data, iteration_model) AS n_saves
+    FROM svm_models
+)
+SELECT class1, class2, nb_training_data, iteration_model, model_key, weights, intercept, threshold, saved_at,
+       n_saves
+FROM ranked WHERE rn = 1
+"""
+
+LATEST_MODELS_SQL = _RESOLVED_SQL.format(direction="DESC")
+FIRST_SAVED_MODELS_SQL = _RESOLVED_SQL.format(direction="ASC")
+
+MODEL_WEIGHT_SUMMARY_SQL = f"""
+WITH latest AS ({LATEST_MODELS_SQL})
+SELECT class1, class2, nb_training_data, iteration_model, CAST(len(weights) AS INTEGER) AS n_weights,
+       sqrt(list_sum(list_transform(weights, lambda w: w * w))) AS l2_norm,
+       CAST(len(list_filter(weights, lambda w: w <> 0)) AS INTEGER) AS n_nonzero,
+       list_min(weights) AS min_weight, list_max(weights) AS max_weight, list_sum(weights) AS weight_sum
+FROM latest
+"""
+
+TOP_WEIGHT_DIMENSIONS_SQL = f"""
+WITH latest AS ({LATEST_MODELS_SQL}),
+exploded AS (
+    SELECT class1, class2, nb_training_data, iteration_model, CAST(i - 1 AS INTEGER) AS position, weights[i] AS weight
+    FROM latest, range(1, len(weights) + 1) AS t(i)
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY class1, class2, nb_training_data, iteration_model
+                                 ORDER BY abs(weight) DESC, position) AS rnk
+    FROM exploded
+)
+SELECT class1, class2, nb_training_data, iteration_model, CAST(rnk AS INTEGER) AS rank, position, weight
+FROM ranked WHERE rnk <= 10
+"""
+
+LOAD_MODEL_SQL = f"""
+WITH latest AS ({LATEST_MODELS_SQL}),
+chosen AS (
+    SELECT class1, class2, nb_training_data, iteration_model FROM latest WHERE len(weights) = 4096
+    ORDER BY saved_at DESC, model_key LIMIT 1
+)
+SELECT latest.* FROM latest JOIN chosen USING (class1, class2, nb_training_data, iteration_model)
+"""

@@ -123,3 +123,77 @@ def read_runs(spark, path: str, extra: str = "") -> DataFrame:
     """Read run records written by :func:`write_runs`."""
     schema = run_schema() + (", " + extra if extra else "")
     return spark.read.schema(schema).json(path)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over a ``run_files`` view.
+# --------------------------------------------------------------------------
+
+#: ``shaped`` classifies each file; ``records`` flattens readable files.
+RUN_FILE_CTES_SQL = r"""
+typed AS (
+    SELECT file_name, body, landed_at,
+        CASE WHEN json_valid(body) THEN json_type(CAST(body AS JSON)) END AS kind
+    FROM run_files
+),
+shaped AS (
+    SELECT file_name, body, landed_at,
+        CASE
+            WHEN regexp_full_match(body, '\s*') THEN 'empty'
+            WHEN kind IS NULL THEN 'malformed'
+            WHEN kind = 'OBJECT' THEN 'records'
+            WHEN kind = 'ARRAY' AND json_array_length(CAST(body AS JSON)) > 0
+                 AND list_bool_and(list_transform(json_extract(CAST(body AS JSON), '$[*]'),
+                                                  lambda x: json_type(x) = 'OBJECT')) THEN 'records'
+            ELSE 'not_records'
+        END AS shape
+    FROM typed
+),
+lists AS (
+    SELECT file_name,
+        CASE WHEN json_type(CAST(body AS JSON)) = 'ARRAY' THEN json_extract(CAST(body AS JSON), '$[*]')
+             ELSE [CAST(body AS JSON)] END AS recs
+    FROM shaped WHERE shape = 'records'
+),
+records AS (
+    SELECT file_name, CAST(i - 1 AS INTEGER) AS position,
+        try_strptime(regexp_extract(file_name, '([0-9]{14})\.json$', 1), '%Y%m%d%H%M%S') AS run_ts,
+        json_extract_string(recs[i], '$.class1') AS class1,
+        json_extract_string(recs[i], '$.class2') AS class2,
+        TRY_CAST(json_extract_string(recs[i], '$.nb_training_data') AS INTEGER) AS nb_training_data,
+        TRY_CAST(json_extract_string(recs[i], '$.iteration_model') AS INTEGER) AS iteration_model,
+        TRY_CAST(json_extract_string(recs[i], '$.error') AS DOUBLE) AS error,
+        coalesce(TRY_CAST(json_extract_string(recs[i], '$.training_duration') AS DOUBLE),
+                 TRY_CAST(json_extract_string(recs[i], '$.train_duration') AS DOUBLE)) AS training_duration,
+        coalesce(TRY_CAST(json_extract_string(recs[i], '$.prediction_duration') AS DOUBLE),
+                 TRY_CAST(json_extract_string(recs[i], '$.predict_duration') AS DOUBLE)) AS prediction_duration,
+        TRY_CAST(json_extract_string(recs[i], '$.total_duration') AS DOUBLE) AS total_duration
+    FROM lists, range(1, len(recs) + 1) AS t(i)
+)
+"""
+
+SCAN_RUN_FILES_SQL = f"""
+WITH {RUN_FILE_CTES_SQL}
+SELECT * FROM records
+"""
+
+QUARANTINE_RUN_FILES_SQL = f"""
+WITH {RUN_FILE_CTES_SQL}
+SELECT file_name, landed_at, shape AS reason FROM shaped WHERE shape <> 'records'
+"""
+
+LATE_RUN_FILES_SQL = r"""
+WITH files AS (
+    SELECT file_name, landed_at,
+        try_strptime(regexp_extract(file_name, '([0-9]{14})\.json$', 1), '%Y%m%d%H%M%S') AS run_ts
+    FROM run_files
+),
+prior AS (
+    SELECT a.file_name, a.run_ts, a.landed_at, max(b.run_ts) AS prior_max_run_ts
+    FROM files a LEFT JOIN files b ON b.landed_at < a.landed_at
+    GROUP BY a.file_name, a.run_ts, a.landed_at
+)
+SELECT file_name, run_ts, landed_at, prior_max_run_ts,
+       CAST(epoch(prior_max_run_ts) - epoch(run_ts) AS BIGINT) AS lateness_seconds
+FROM prior WHERE run_ts < prior_max_run_ts - INTERVAL 24 HOUR
+"""
