@@ -49,9 +49,11 @@ STEP_SIZE = 1.0
 REG_PARAM = 0.01
 CONVERGENCE_TOL = 0.001
 #: Most experiments whose weights are broadcast together in one pass.
-MAX_MODELS_PER_PASS = 512
+MAX_MODELS_PER_PASS = 1024
 #: Rows of a batch multiplied at once inside a task.
 ROWS_PER_PRODUCT = 1024
+#: Most training rows a task is given when tasks are merged to bound partials.
+MAX_ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -121,16 +123,48 @@ def _encode(class1: Sequence[str], class2: Sequence[str]):
     return codes, c1, c2, rest
 
 
+def _relevance(c1: np.ndarray, c2: np.ndarray, rest: np.ndarray):
+    """Models each class code takes part in; one-vs-rest models take every class."""
+    rest_idx = np.nonzero(rest)[0]
+    pairs: dict[int, list] = {}
+    for m in np.nonzero(~rest)[0]:
+        pairs.setdefault(int(c1[m]), []).append(m)
+        pairs.setdefault(int(c2[m]), []).append(m)
+    for m in rest_idx:
+        pairs.setdefault(int(c1[m]), [])
+    relevant = {c: np.union1d(np.array(v, dtype=np.int64), rest_idx) for c, v in pairs.items()}
+    return relevant, rest_idx
+
+
+def _blocks(names, codes, c1, relevant, rest_idx):
+    """Split a batch into (rows, models, signs) blocks: rows of one class against the
+    models that class takes part in. With only one-vs-rest models the batch is one
+    dense block."""
+    code = np.fromiter((codes.get(v, -1) for v in names), dtype=np.int64, count=len(names))
+    if len(rest_idx) == len(c1):
+        models = np.arange(len(c1))
+        yield np.arange(len(code)), models, np.where(code[:, None] == c1[None, :], -1.0, 1.0)
+        return
+    for c in np.unique(code):
+        models = relevant.get(int(c), rest_idx)
+        if len(models) == 0:
+            continue
+        rows = np.nonzero(code == c)[0]
+        sign = np.where(c1[models] == c, -1.0, 1.0)
+        yield rows, models, np.broadcast_to(sign, (len(rows), len(models)))
+
+
 def _list_array(rows: np.ndarray) -> pa.Array:
     k, d = rows.shape
     offsets = pa.array(np.arange(0, (k + 1) * d, d, dtype=np.int32))
     return pa.ListArray.from_arrays(offsets, pa.array(rows.reshape(-1)))
 
 
-def _gradient_kernel(bc, dim: int):
+def _gradient_kernel(bc, dim: int, packed: bool = False):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = bc.value
         codes, c1, c2, rest, n, w = (state[k] for k in ("codes", "c1", "c2", "rest", "n", "w"))
+        relevant, rest_idx = _relevance(c1, c2, rest)
         k = len(c1)
         grad = np.zeros((k, dim))
         count = np.zeros(k, dtype=np.int64)
@@ -138,13 +172,25 @@ def _gradient_kernel(bc, dim: int):
             for start in range(0, len(batch), ROWS_PER_PRODUCT):
                 part = batch.slice(start, ROWS_PER_PRODUCT)
                 names, idx, x = _batch_arrays(part, dim)
-                member, sign = _selection(names, idx, codes, c1, c2, rest, n, train=True)
-                margins = x @ w.T
-                active = member & (sign * margins < 1.0)
-                grad += (active * sign).T @ x
-                count += member.sum(axis=0)
+                for rows, models, sign in _blocks(names, codes, c1, relevant, rest_idx):
+                    xb = x[rows]
+                    member = idx[rows][:, None] <= n[models][None, :]
+                    active = member & (sign * (xb @ w[models].T) < 1.0)
+                    grad[models] += (active * sign).T @ xb
+                    count[models] += member.sum(axis=0)
         keep = np.nonzero(count)[0]
-        if len(keep):
+        if not len(keep):
+            return
+        if packed:
+            # One row per task holding every partial as raw bytes: the JVM only
+            # copies the buffer instead of converting each value.
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([keep.astype(np.int32).tobytes()], pa.binary()),
+                 pa.array([count[keep].astype(np.int64).tobytes()], pa.binary()),
+                 pa.array([np.ascontiguousarray(grad[keep]).tobytes()], pa.binary())],
+                names=["models", "n_rows", "grads"],
+            )
+        else:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keep.astype(np.int32)), pa.array(count[keep]), _list_array(grad[keep])],
                 names=["model", "n_rows", "grad"],
@@ -169,28 +215,28 @@ def _score_kernel(bc, dim: int, split: str):
     and the row count of the other split."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         s = bc.value
+        relevant, rest_idx = _relevance(s["c1"], s["c2"], s["rest"])
         k = len(s["c1"])
         acc = np.zeros((k, 6))
         for batch in batches:
             for start in range(0, len(batch), ROWS_PER_PRODUCT):
                 part = batch.slice(start, ROWS_PER_PRODUCT)
                 names, idx, x = _batch_arrays(part, dim)
-                member, sign = _selection(names, idx, s["codes"], s["c1"], s["c2"], s["rest"], s["n"],
-                                          train=(split == "train"))
-                margins = x @ s["w"].T + s["b"][None, :]
-                label = (sign > 0).astype(np.float64)
-                pred = _predict(margins, s["thr"])
-                wrong = member & (pred != label)
-                target = member & (label == 0.0)
-                hinge = np.where(member, np.maximum(0.0, 1.0 - sign * margins), 0.0)
-                other, _ = _selection(names, idx, s["codes"], s["c1"], s["c2"], s["rest"], s["n"],
-                                      train=(split != "train"))
-                acc[:, 5] += other.sum(axis=0)
-                acc[:, 0] += member.sum(axis=0)
-                acc[:, 1] += wrong.sum(axis=0)
-                acc[:, 2] += target.sum(axis=0)
-                acc[:, 3] += (wrong & target).sum(axis=0)
-                acc[:, 4] += hinge.sum(axis=0)
+                for rows, models, sign in _blocks(names, s["codes"], s["c1"], relevant, rest_idx):
+                    below = idx[rows][:, None] <= s["n"][models][None, :]
+                    member = below if split == "train" else ~below
+                    margins = x[rows] @ s["w"][models].T + s["b"][models][None, :]
+                    label = (sign > 0).astype(np.float64)
+                    pred = _predict(margins, s["thr"][models])
+                    wrong = member & (pred != label)
+                    target = member & (label == 0.0)
+                    hinge = np.where(member, np.maximum(0.0, 1.0 - sign * margins), 0.0)
+                    acc[models, 0] += member.sum(axis=0)
+                    acc[models, 1] += wrong.sum(axis=0)
+                    acc[models, 2] += target.sum(axis=0)
+                    acc[models, 3] += (wrong & target).sum(axis=0)
+                    acc[models, 4] += hinge.sum(axis=0)
+                    acc[models, 5] += (~member).sum(axis=0)
         keep = np.nonzero(acc[:, 0] + acc[:, 5])[0]
         if len(keep):
             yield pa.RecordBatch.from_arrays(
@@ -246,29 +292,29 @@ def _trajectory_rows(samples: DataFrame, trajectories: Sequence[tuple]) -> DataF
 
 
 #: Largest total size of per-task partial gradients fetched without a shuffle.
-DIRECT_PARTIALS_BYTES = 64 << 20
+DIRECT_PARTIALS_BYTES = 128 << 20
 
 
-def _sum_partials(partial: DataFrame, k: int, dim: int, partitions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Add the per-task partial gradients of one pass.
+def _sum_partials(rows: DataFrame, bc, k: int, dim: int, tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Run one gradient pass and add its per-task partial gradients.
 
     When all partials together are small (tasks x models x dim doubles within
-    :data:`DIRECT_PARTIALS_BYTES`) they are fetched as Arrow and added on the
-    driver, which saves a shuffle stage per iteration. Otherwise a grouped
-    ``Summarizer.sum`` adds them on the executors with map-side combining and
-    only one vector per model reaches the driver.
+    :data:`DIRECT_PARTIALS_BYTES`) each task sends its partials as one packed
+    row and the driver adds them, which saves a shuffle stage per iteration.
+    Otherwise a grouped ``Summarizer.sum`` adds them on the executors with
+    map-side combining and only one vector per model reaches the driver.
     """
     grads = np.zeros((k, dim))
     n_rows = np.zeros(k, dtype=np.int64)
-    if partitions * k * dim * 8 <= DIRECT_PARTIALS_BYTES:
-        table = partial.toArrow()
-        models = table.column("model").to_numpy()
-        counts = table.column("n_rows").to_numpy()
-        values = np.asarray(table.column("grad").combine_chunks().flatten().to_numpy(), dtype=np.float64)
-        values = values.reshape(len(models), dim)
-        np.add.at(grads, models, values)
-        np.add.at(n_rows, models, counts)
+    if tasks * k * dim * 8 <= DIRECT_PARTIALS_BYTES:
+        packed = rows.mapInArrow(_gradient_kernel(bc, dim, packed=True),
+                                 "models binary, n_rows binary, grads binary").toArrow()
+        for i in range(packed.num_rows):
+            models = np.frombuffer(packed.column("models")[i].as_py(), dtype=np.int32)
+            grads[models] += np.frombuffer(packed.column("grads")[i].as_py(), dtype=np.float64).reshape(-1, dim)
+            n_rows[models] += np.frombuffer(packed.column("n_rows")[i].as_py(), dtype=np.int64)
         return grads, n_rows
+    partial = rows.mapInArrow(_gradient_kernel(bc, dim), "model int, n_rows long, grad array<double>")
     summed = partial.groupBy("model").agg(
         F.sum("n_rows").alias("n_rows"),
         vector_to_array(Summarizer.sum(array_to_vector("grad"))).alias("grad"),
@@ -291,35 +337,43 @@ def _train_group(spark: SparkSession, rows: DataFrame, trajectories: list[tuple]
     counts = np.zeros(k, dtype=np.int64)
     done_at = np.zeros(k, dtype=np.int64)
     out: dict[tuple, dict[int, TrainedModel]] = {t: {} for t in trajectories}
-    schema = "model int, n_rows long, grad array<double>"
     partitions = rows.rdd.getNumPartitions()
+    total_rows = rows.count()
     t = 0
     while running.any():
         t += 1
         live = np.nonzero(running)[0]
         state = {"codes": codes, "c1": c1[live], "c2": c2[live], "rest": rest[live], "n": n[live], "w": w[live]}
+        # Each task sends one partial per model it touches and reads the whole
+        # broadcast, so with many models fewer, larger tasks cost less: about
+        # sqrt(rows / models) tasks balance reading rows against sending
+        # partials. Merging stops where a task would get too many rows.
+        tasks = max(1, min(partitions, int(round(math.sqrt(total_rows / len(live))))))
+        tasks = max(tasks, min(partitions, -(-total_rows // MAX_ROWS_PER_TASK)))
+        data = rows if tasks >= partitions else rows.coalesce(tasks)
         bc = spark.sparkContext.broadcast(state)
         try:
-            grads, n_rows = _sum_partials(rows.mapInArrow(_gradient_kernel(bc, dim), schema),
-                                          len(live), dim, partitions)
+            grads, n_rows = _sum_partials(data, bc, len(live), dim, tasks)
         finally:
             bc.destroy()
         if t == 1:
             counts[live] = n_rows
         eta = STEP_SIZE / math.sqrt(t)
-        for j, m in enumerate(live):
-            if counts[m] == 0 or goal[m] == 0:
-                running[m] = False
-                continue
-            new = (1.0 - REG_PARAM * eta) * w[m] + eta * (grads[j] / counts[m])
-            diff = np.linalg.norm(new - w[m])
-            w[m] = new
-            done_at[m] = t
-            traj = trajectories[m]
-            if t in snapshots[traj]:
-                out[traj][t] = TrainedModel(w[m].copy(), t, int(counts[m]))
-            if (t > 1 and diff < CONVERGENCE_TOL * max(np.linalg.norm(new), 1.0)) or t >= goal[m]:
-                running[m] = False
+        step = (counts[live] > 0) & (goal[live] > 0)
+        running[live[~step]] = False
+        moving = live[step]
+        if len(moving):
+            new = (1.0 - REG_PARAM * eta) * w[moving] + eta * (grads[step] / counts[moving][:, None])
+            diff = np.linalg.norm(new - w[moving], axis=1)
+            norm = np.linalg.norm(new, axis=1)
+            w[moving] = new
+            done_at[moving] = t
+            for m in moving:
+                traj = trajectories[m]
+                if t in snapshots[traj]:
+                    out[traj][t] = TrainedModel(w[m].copy(), t, int(counts[m]))
+            stop = ((t > 1) & (diff < CONVERGENCE_TOL * np.maximum(norm, 1.0))) | (t >= goal[moving])
+            running[moving[stop]] = False
     for m, traj in enumerate(trajectories):
         final = TrainedModel(w[m].copy(), int(done_at[m]), int(counts[m]))
         for it in snapshots[traj]:
