@@ -165,3 +165,23 @@ QUARANTINE_FEATURE_LINES_SQL = f"""
 WITH {FEATURE_LINE_CTES_SQL}
 SELECT file_path, line_no, written_at, n_fields, reason FROM checked WHERE reason IS NOT NULL
 """
+
+
+def read_feature_files(spark, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Read feature files (one or many lines each) into the raw feature-line layout.
+
+    ``path`` is a folder or glob such as ``<dir>/features/*.json``. Each file
+    is read whole, so lines keep their 1-based line number; ``written_at`` is
+    the file's modification time. Despite the suffix the files are not JSON.
+    A trailing line break does not make an extra line.
+    """
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_modification_time").alias("written_at"),
+                     F.col("value")))
+    if min_partitions and files.rdd.getNumPartitions() < min_partitions:
+        files = files.repartition(min_partitions)
+    text = F.regexp_replace(F.col("value"), r"\n$", "")
+    return files.select(
+        "file_path", "written_at", F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line")
+    ).select("file_path", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", "written_at")

@@ -197,3 +197,16 @@ SELECT file_name, run_ts, landed_at, prior_max_run_ts,
        CAST(epoch(prior_max_run_ts) - epoch(run_ts) AS BIGINT) AS lateness_seconds
 FROM prior WHERE run_ts < prior_max_run_ts - INTERVAL 24 HOUR
 """
+
+
+def read_run_files(spark, path: str) -> DataFrame:
+    """Read a folder of result files as (file_name, body, landed_at).
+
+    ``file_name`` is the base name, ``landed_at`` the file's modification
+    time. Each file is read whole, whatever its layout.
+    """
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
