@@ -9,10 +9,13 @@ it, which Catalyst pushes into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawprint.functions.vectors import l2_norm, nonzero_count, vector_sum
+from pawprint.operators.sequence import next_in_group
 from pawprint.sources.feature_lines import FEATURE_LINE_CTES_SQL
 
 #: The class2 value that turns an experiment into one-vs-rest.
@@ -104,18 +107,18 @@ def class_sample_counts(samples: DataFrame) -> DataFrame:
 def index_gaps(samples: DataFrame) -> DataFrame:
     """Maximal runs of missing indices inside each class's index range.
 
-    Each sample is compared with the next present index of its class; a window
-    over (class, index) needs only the keys, so the sort stays narrow.
+    Each sample is compared with the next present index of its class. The
+    neighbours come from range-partitioned chunks (see
+    :func:`pawprint.operators.sequence.next_in_group`), so a hot class is
+    spread over many tasks instead of one window partition.
     """
-    w = Window.partitionBy("class_name").orderBy("sample_index")
+    linked = next_in_group(samples, "class_name", "sample_index")
     return (
-        samples.select("class_name", "sample_index")
-        .withColumn("_next", F.lead("sample_index").over(w))
-        .where(F.col("_next") - F.col("sample_index") > 1)
+        linked.where(F.col("next") - F.col("sample_index") > 1)
         .select(
             "class_name",
             (F.col("sample_index") + 1).alias("gap_start"),
-            (F.col("_next") - 1).alias("gap_end"),
+            (F.col("next") - 1).alias("gap_end"),
         )
         .withColumn("gap_length", (F.col("gap_end") - F.col("gap_start") + 1).cast("bigint"))
     )
@@ -135,18 +138,20 @@ def feature_vector_stats(samples: DataFrame) -> DataFrame:
 def class_feature_profile(samples: DataFrame) -> DataFrame:
     """Per class and position: mean value and share of samples where it is non-zero.
 
-    Positions are exploded before the aggregate, so partial aggregation keeps
-    one small row per (class, position) per task whatever the class sizes.
+    One ``Summarizer`` aggregate per class (sum and non-zero count of every
+    position) with map-side combining: each task sends one pair of vectors per
+    class, whatever the class sizes; positions are exploded only at the end.
     """
-    exploded = samples.select("class_name", F.posexplode("features").alias("position", "value"))
-    return (
-        exploded.groupBy("class_name", "position")
-        .agg(
-            F.avg("value").alias("mean_value"),
-            (F.count_if(F.col("value") != 0.0) / F.count(F.lit(1))).alias("nonzero_share"),
-            F.count(F.lit(1)).alias("n_samples"),
-        )
-        .select("class_name", F.col("position").cast("int"), "mean_value", "nonzero_share", "n_samples")
+    stats = Summarizer.metrics("sum", "numNonZeros", "count").summary(array_to_vector("features"))
+    per_class = samples.groupBy("class_name").agg(stats.alias("_s"))
+    zipped = F.arrays_zip(vector_to_array("_s.sum").alias("total"), vector_to_array("_s.numNonZeros").alias("nnz"))
+    return per_class.select(
+        "class_name", F.col("_s.count").alias("n_samples"), F.posexplode(zipped).alias("position", "_v")
+    ).select(
+        "class_name", F.col("position").cast("int"),
+        (F.col("_v.total") / F.col("n_samples")).alias("mean_value"),
+        (F.col("_v.nnz") / F.col("n_samples")).alias("nonzero_share"),
+        "n_samples",
     )
 
 
