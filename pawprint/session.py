@@ -21,11 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 ARROW_BATCH_ROWS = 1024
 
 
-def build_session(master: str = "local[*]", app: str = "pawprint",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+def build_session(master: str = "local[*]", app: str = "pawprint", shuffle_partitions: int = 8,
+                  driver_memory: str | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    In local mode the executors live in the driver JVM, so ``driver_memory``
+    is their heap too; it only takes effect when the JVM is started here.
+    """
+    builder = SparkSession.builder.master(master).appName(app)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
-        SparkSession.builder.master(master).appName(app)
+        builder
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -127,6 +127,12 @@ class ModelStore:
     def latest(self) -> DataFrame:
         return latest_models(self.read())
 
+    def usable_configs(self, dim: int = USABLE_DIM) -> DataFrame:
+        """Configurations whose latest save has ``dim`` weights (weights are not carried)."""
+        stamp = F.struct(F.unix_micros("saved_at"), F.col("model_key"))
+        return (self.read().groupBy(*CONFIG).agg(F.max_by(F.size("weights"), stamp).alias("_n"))
+                .where(F.col("_n") == dim).select(*CONFIG))
+
     def save(self, models: DataFrame) -> None:
         """Append models with class1, class2, nb_training_data, iteration_model,
         weights, intercept and threshold; the key and save time are added."""

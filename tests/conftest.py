@@ -8,7 +8,7 @@ from pawprint.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app="pawprint-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app="pawprint-tests", shuffle_partitions=8, driver_memory="6g")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pawprint-ckpt-"))
     yield session
