@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pawprint.operators import svm
 from pawprint.operators.runs import report_lines
 from pawprint.operators.samples import ALL_CLASSES, DEFAULT_ITERATIONS, DEFAULT_THRESHOLD
+from pawprint.functions.timestamps import format_utc
 from pawprint.functions.vectors import squared_norm
 from pawprint.session import has_files, materialize, release
 from pawprint.sources import run_files as rf
@@ -58,7 +59,7 @@ def majority_baseline_error(counts: DataFrame) -> DataFrame:
 
 def run_keys(valid_requests: DataFrame) -> DataFrame:
     """Model key, single-run file name and sweep file name of each request."""
-    stamp = F.date_format("requested_at", "yyyyMMddHHmmss")
+    stamp = format_utc(F.col("requested_at"), "yyyyMMddHHmmss")
     return valid_requests.select(
         "request_id",
         model_key(F.col("class1"), F.col("class2"), F.col("nb_training_data"), F.col("iteration_model"))

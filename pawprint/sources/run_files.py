@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pawprint.functions.timestamps import parse_utc
+
 #: Record fields and their Spark types.
 RECORD_FIELDS = (
     ("class1", "string"),
@@ -66,7 +68,7 @@ def body_shape(bodies: pd.Series) -> pd.Series:
 def run_ts_from_name(file_name: Column) -> Column:
     """The 14 digits before the final ``.json`` of a file name, as a UTC timestamp."""
     digits = F.regexp_extract(file_name, r"([0-9]{14})\.json$", 1)
-    return F.when(digits != "", F.try_to_timestamp(digits, F.lit("yyyyMMddHHmmss")))
+    return F.when(digits != "", parse_utc(digits, "yyyyMMddHHmmss"))
 
 
 def scan_run_files(files: DataFrame) -> DataFrame:

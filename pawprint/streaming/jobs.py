@@ -18,6 +18,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawprint.functions.timestamps import utc_date, utc_hour
 from pawprint.operators import runs as run_ops
 from pawprint.operators.photos import embed_photos
 from pawprint.operators.samples import KEY
@@ -99,7 +100,7 @@ def stream_extraction_counts(lines: DataFrame, out_dir: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = fl.parse_feature_lines(batch)
-        (parsed.groupBy(F.to_date("written_at").alias("day"), "class_name", "sample_index")
+        (parsed.groupBy(utc_date(F.col("written_at")).alias("day"), "class_name", "sample_index")
          .agg(F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(_batch_path(out_dir, "changes", batch_id)))
 
@@ -142,7 +143,7 @@ def hourly_run_counts(files: DataFrame, out_dir: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = rf.scan_run_files(batch).where(F.col("run_ts").isNotNull())
-        (records.groupBy(F.date_trunc("hour", "run_ts").alias("window_start"),
+        (records.groupBy(utc_hour(F.col("run_ts")).alias("window_start"),
                          run_ops.mode_of(F.col("class2")).alias("mode"), "file_name")
          .agg(F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(_batch_path(out_dir, "changes", batch_id)))
