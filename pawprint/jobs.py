@@ -44,6 +44,17 @@ def samples_of(spark: SparkSession, root: str) -> DataFrame:
     return sample_ops.latest_samples(parsed_lines(spark, root))
 
 
+def sample_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The (class_name, sample_index) keys of latest_samples, without carrying vectors."""
+    return parsed_lines(spark, root).select("class_name", "sample_index").distinct()
+
+
+def sample_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of latest_samples with the ``written_at`` of their latest version."""
+    return parsed_lines(spark, root).groupBy("class_name", "sample_index").agg(
+        F.max("written_at").alias("written_at"))
+
+
 def scanned_runs(spark: SparkSession, root: str) -> DataFrame:
     return rf.scan_run_files(read_table(spark, root, "run_files"))
 
@@ -57,7 +68,7 @@ def models_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalized_requests(spark: SparkSession, root: str) -> DataFrame:
-    return rq.normalize_requests(read_table(spark, root, "run_requests"), samples_of(spark, root))
+    return rq.normalize_requests(read_table(spark, root, "run_requests"), sample_keys(spark, root))
 
 
 def largest_class(samples: DataFrame) -> str | None:
@@ -119,12 +130,12 @@ def write_feature_files(spark: SparkSession, root: str) -> DataFrame:
 
 def class_sample_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per class: sample count, index range and missing indices."""
-    return sample_ops.class_sample_counts(samples_of(spark, root))
+    return sample_ops.class_sample_counts(sample_keys(spark, root))
 
 
 def index_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of missing sample indices inside each class's range."""
-    return sample_ops.index_gaps(samples_of(spark, root))
+    return sample_ops.index_gaps(sample_keys(spark, root))
 
 
 def feature_vector_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -153,31 +164,31 @@ def approx_distinct_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def select_classes(spark: SparkSession, root: str) -> DataFrame:
     """Samples of the one-vs-rest experiment of the largest class."""
-    s = samples_of(spark, root)
+    s = sample_keys(spark, root)
     return sample_ops.select_classes(s, largest_class(s)).select("class_name", "sample_index")
 
 
 def binary_labels(spark: SparkSession, root: str) -> DataFrame:
     """Labels of the one-vs-rest experiment of the largest class."""
-    s = samples_of(spark, root)
+    s = sample_keys(spark, root)
     return sample_ops.binary_labels(s, largest_class(s)).select("class_name", "sample_index", "label")
 
 
 def train_split(spark: SparkSession, root: str) -> DataFrame:
     """Training rows of the largest class's one-vs-rest experiment at threshold 100."""
-    s = samples_of(spark, root)
+    s = sample_keys(spark, root)
     return sample_ops.train_split(s, largest_class(s)).select("class_name", "sample_index", "label")
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Test rows of the largest class's one-vs-rest experiment at threshold 100."""
-    s = samples_of(spark, root)
+    s = sample_keys(spark, root)
     return sample_ops.holdout_split(s, largest_class(s)).select("class_name", "sample_index", "label")
 
 
 def split_counts(spark: SparkSession, root: str) -> DataFrame:
     """Train and test counts of the largest class's one-vs-rest experiment."""
-    s = samples_of(spark, root)
+    s = sample_keys(spark, root)
     return sample_ops.split_counts(s, largest_class(s))
 
 
@@ -188,12 +199,12 @@ def normalize_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def split_counts_by_request(spark: SparkSession, root: str) -> DataFrame:
     """Train and test counts of every runnable request."""
-    return report.split_counts_by_request(rq.runnable(normalized_requests(spark, root)), samples_of(spark, root))
+    return report.split_counts_by_request(rq.runnable(normalized_requests(spark, root)), sample_keys(spark, root))
 
 
 def majority_baseline_error(spark: SparkSession, root: str) -> DataFrame:
     """Errors of never predicting the target and of the training majority, per request."""
-    counts = report.split_counts_by_request(rq.runnable(normalized_requests(spark, root)), samples_of(spark, root))
+    counts = report.split_counts_by_request(rq.runnable(normalized_requests(spark, root)), sample_keys(spark, root))
     return report.majority_baseline_error(counts)
 
 
@@ -454,13 +465,15 @@ def duplicate_photo_content(spark: SparkSession, root: str) -> DataFrame:
 
 def photos_pending_extraction(spark: SparkSession, root: str) -> DataFrame:
     """Usable photos without a sample yet or changed after it; written as the next run's input."""
-    return extraction.write_pending(read_table(spark, root, "image_files", parallelism(spark)), samples_of(spark, root),
+    return extraction.write_pending(read_table(spark, root, "image_files", parallelism(spark)),
+                                    sample_versions(spark, root),
                                     work_dir(spark, "photos_pending_extraction"))
 
 
 def feature_photo_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per class: samples with and without a photo, and photos without a sample."""
-    return photo_ops.feature_photo_coverage(read_table(spark, root, "image_files", parallelism(spark)), samples_of(spark, root))
+    return photo_ops.feature_photo_coverage(read_table(spark, root, "image_files", parallelism(spark)),
+                                            sample_keys(spark, root))
 
 
 # --------------------------------------------------------------------------

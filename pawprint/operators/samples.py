@@ -330,3 +330,10 @@ WITH {SAMPLE_CTES_SQL}
 SELECT class_name, count(*) AS n_rows, count(DISTINCT sample_index) AS approx_distinct
 FROM parsed GROUP BY class_name
 """
+
+EXTRACTION_COUNTS_SQL = f"""
+WITH {SAMPLE_CTES_SQL}
+SELECT CAST(written_at AT TIME ZONE 'UTC' AS DATE) AS day, class_name, count(*) AS n_lines,
+       count(DISTINCT sample_index) AS n_samples
+FROM parsed GROUP BY 1, 2
+"""

@@ -20,6 +20,7 @@ ORACLES: dict[str, str] = {
     "ingest_feature_files": samples.LATEST_SAMPLES_SQL,
     "stream_feature_files": samples.LATEST_SAMPLES_SQL,
     "class_sample_counts": samples.CLASS_SAMPLE_COUNTS_SQL,
+    "stream_extraction_counts": samples.EXTRACTION_COUNTS_SQL,
     "index_gaps": samples.INDEX_GAPS_SQL,
     "feature_vector_stats": samples.FEATURE_VECTOR_STATS_SQL,
     "sample_conflicts": samples.SAMPLE_CONFLICTS_SQL,

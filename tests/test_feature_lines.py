@@ -72,3 +72,15 @@ def test_repeated_rows_stay_repeated(spark):
     lines = _lines(spark, ["dog, 1, 1.0, 2.0, 3.0"]).unionAll(_lines(spark, ["dog, 1, 1.0, 2.0, 3.0"]))
     assert parse_feature_lines(lines, dim=3).count() == 2
     assert not any(math.isnan(v) for r in parse_feature_lines(lines, dim=3).collect() for v in r["features"])
+
+
+def test_ingest_rerun_keeps_each_key_once(spark, data_root, scratch):
+    from pawprint.plans.ingest import ingest_feature_lines
+
+    lines = read_table(spark, f"{data_root}/sf0.001", "feature_lines")
+    first = ingest_feature_lines(lines, scratch)
+    n = first.count()
+    again = ingest_feature_lines(lines, scratch)
+    assert again.count() == n == again.select("class_name", "sample_index").distinct().count()
+    quarantined = spark.read.parquet(f"{scratch}/quarantine").count()
+    assert quarantined == quarantine_feature_lines(lines).count()
