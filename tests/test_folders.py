@@ -55,3 +55,31 @@ def test_photo_folder(spark, scratch):
     decoded = {os.path.basename(r["path"]): r for r in ph.decode_photos(ph.read_photo_files(spark, folder)).collect()}
     assert decoded["pug_3.png"]["decodable"] and decoded["pug_3.png"]["width"] == 5
     assert not decoded["pug_4.png"]["decodable"]
+
+
+def _mean_network():
+    """A stand-in network for the test: every output is the mean of the input tensor."""
+    import numpy as np
+
+    return lambda batch: np.repeat(batch.reshape(len(batch), -1).mean(axis=1, keepdims=True), 4096, axis=1)
+
+
+def test_extraction_writes_lines_that_ingest_reads(spark, scratch):
+    import numpy as np
+
+    from pawprint.operators.photos import resize_nearest, to_tensor
+    from pawprint.plans.extraction import extract_features
+
+    folder = os.path.join(scratch, "images")
+    os.makedirs(folder)
+    imgs = {"k9_tracker_12.png": pattern(13, 40, 3, 2), "pug_7.png": pattern(30, 30, 3, 9)}
+    for name, img in imgs.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(make_png(img, 2, (1, 4)))
+    photos = ph.read_photo_files(spark, folder)
+    rows = extract_features(photos, os.path.join(scratch, "out"), model_factory=_mean_network)
+    parsed = {(r["class_name"], r["sample_index"]): r["features"] for r in fl.parse_feature_lines(rows).collect()}
+    assert set(parsed) == {("k_tracker", 12), ("pug", 7)}
+    img = imgs["pug_7.png"]
+    want = float(np.float32(to_tensor(resize_nearest(img[:, :, ::-1].tobytes(), 30, 30, 3)).mean()))
+    assert abs(parsed[("pug", 7)][0] - want) < 1e-4
