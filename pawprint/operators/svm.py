@@ -39,7 +39,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pawprint.operators.samples import ALL_CLASSES, DEFAULT_ITERATIONS, DEFAULT_THRESHOLD
 from pawprint.session import materialize, release
@@ -501,11 +500,6 @@ def score_rows(samples: DataFrame, bank: ModelBank, split: str | None = "test",
     return out
 
 
-def model_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:
-    """A DataFrame of driver-side model rows (weights are a few KiB each)."""
-    return spark.createDataFrame(rows, schema)
-
-
 def _split_kernel(bc):
     """Per-model counts of train rows, test rows and their target-class rows, from keys only."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -241,7 +241,7 @@ def train_svm(samples: DataFrame, class1: str, class2: str = ALL_CLASSES, n: int
 # --------------------------------------------------------------------------
 
 def request_results(recorded: DataFrame | None) -> DataFrame:
-    """Contract columns of the recorded request runs."""
+    """The result columns of recorded request runs."""
     cols = ("request_id", "class1", "class2", "nb_training_data", "iteration_model", "reused_model",
             "train_rows", "test_rows", "wrong", "error", "training_duration", "prediction_duration",
             "total_duration")
