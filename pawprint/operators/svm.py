@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawprint.operators.samples import ALL_CLASSES, DEFAULT_ITERATIONS, DEFAULT_THRESHOLD
-from pawprint.session import materialize, release
+from pawprint.session import materialize, release, small_arrow_batches
 
 #: Training defaults of the classic SGD trainer.
 STEP_SIZE = 1.0
@@ -413,9 +413,10 @@ def train_many(samples: DataFrame, experiments: Iterable[Experiment], dim: int =
         rows = materialize(rows)
     results: dict[tuple, dict[int, TrainedModel]] = {}
     try:
-        for start in range(0, len(trajectories), MAX_MODELS_PER_PASS):
-            group = trajectories[start:start + MAX_MODELS_PER_PASS]
-            results.update(_train_group(spark, rows, group, dim, snapshots))
+        with small_arrow_batches(spark):
+            for start in range(0, len(trajectories), MAX_MODELS_PER_PASS):
+                group = trajectories[start:start + MAX_MODELS_PER_PASS]
+                results.update(_train_group(spark, rows, group, dim, snapshots))
     finally:
         if own:
             release(rows)

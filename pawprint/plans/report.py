@@ -13,7 +13,7 @@ from pawprint.operators.runs import report_lines
 from pawprint.operators.samples import ALL_CLASSES, DEFAULT_ITERATIONS, DEFAULT_THRESHOLD
 from pawprint.functions.timestamps import format_utc
 from pawprint.functions.vectors import squared_norm
-from pawprint.session import has_files, materialize, release
+from pawprint.session import has_files, materialize, release, small_arrow_batches
 from pawprint.sources import run_files as rf
 from pawprint.sources.model_store import CONFIG, LATEST_MODELS_SQL, USABLE_DIM, model_key, usable
 from pawprint.sources.requests import REQUEST_CTES_SQL
@@ -131,7 +131,8 @@ def score_stored_models(models: DataFrame, samples: DataFrame) -> DataFrame:
     results = []
     try:
         for group in _model_groups(models):
-            counts = {r["model"]: r for r in svm.score_counts(rows, _bank(group), "test", USABLE_DIM).collect()}
+            with small_arrow_batches(spark):
+                counts = {r["model"]: r for r in svm.score_counts(rows, _bank(group), "test", USABLE_DIM).collect()}
             for i, m in enumerate(group):
                 c = counts.get(i)
                 test_rows = c["rows"] if c else 0
@@ -156,7 +157,8 @@ def hinge_objective(models: DataFrame, samples: DataFrame) -> DataFrame:
     results = []
     try:
         for group in _model_groups(models):
-            counts = {r["model"]: r for r in svm.score_counts(rows, _bank(group), "train", USABLE_DIM).collect()}
+            with small_arrow_batches(spark):
+                counts = {r["model"]: r for r in svm.score_counts(rows, _bank(group), "train", USABLE_DIM).collect()}
             for i, m in enumerate(group):
                 c = counts.get(i)
                 n = c["rows"] if c else 0

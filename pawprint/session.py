@@ -10,6 +10,7 @@ lost blocks from lineage.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
@@ -148,3 +149,25 @@ def has_files(spark: SparkSession, uri: str) -> bool:
         if not name.startswith("_") and not name.startswith("."):
             return True
     return False
+
+
+@contextlib.contextmanager
+def small_arrow_batches(spark: SparkSession, rows: int = ARROW_BATCH_ROWS):
+    """Cap the rows per Arrow batch for the actions run inside the block.
+
+    Feature rows are 32 KiB, so the default of 10,000 rows per batch would hand
+    each Python worker 320 MiB at once. A smaller setting already in place is
+    kept; the previous value is restored afterwards.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key, None)
+    if previous is None or int(previous) <= 0 or int(previous) > rows:
+        spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
