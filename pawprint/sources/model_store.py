@@ -201,3 +201,43 @@ chosen AS (
 )
 SELECT latest.* FROM latest JOIN chosen USING (class1, class2, nb_training_data, iteration_model)
 """
+
+
+def read_saved_models(spark: SparkSession, path: str, known_classes: DataFrame) -> DataFrame:
+    """Import models saved in MLlib's SVMModel layout: ``<path>/model_<c1>_<c2>_<n>_<i>/data``.
+
+    The directory name is the only record of the configuration, and it is
+    ambiguous because class names contain ``_``. Every split of ``<c1>_<c2>``
+    at an underscore is tried; a split counts when class1 is a known class and
+    class2 is ``All`` or a known class. ``known_classes`` has a ``class_name``
+    column (for example the sample keys). Directories with no or several
+    matching splits keep null classes and ``key_resolved`` false. Returns the
+    store columns plus ``key_resolved``; ``saved_at`` is the file time.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    data = spark.read.parquet(f"{path.rstrip('/')}/model_*/data").select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"/(model_[^/]+)/data/", 1).alias("model_key"),
+        vector_to_array("weights").alias("weights"), "intercept", "threshold",
+        F.col("_metadata.file_modification_time").alias("saved_at"))
+    parts = F.regexp_extract("model_key", r"^model_(.+)_(-?[0-9]+)_(-?[0-9]+)$", 1)
+    keyed = data.select(
+        "*", parts.alias("_pair"),
+        F.regexp_extract("model_key", r"_(-?[0-9]+)_(-?[0-9]+)$", 1).try_cast("int").alias("nb_training_data"),
+        F.regexp_extract("model_key", r"_(-?[0-9]+)$", 1).try_cast("int").alias("iteration_model"))
+    cuts = F.filter(F.sequence(F.lit(2), F.greatest(F.length("_pair") - 1, F.lit(2))),
+                    lambda i: F.substring("_pair", i, 1) == F.lit("_"))
+    splits = keyed.select("model_key", F.explode(cuts).alias("_i"), "_pair").select(
+        "model_key", F.expr("substring(_pair, 1, _i - 1)").alias("_c1"), F.expr("substring(_pair, _i + 1)").alias("_c2"))
+    known = known_classes.select(F.col("class_name").alias("_k")).distinct()
+    matched = (splits.join(known.withColumnRenamed("_k", "_c1"), "_c1")
+               .join(known.withColumnRenamed("_k", "_c2").unionByName(
+                   known.sparkSession.createDataFrame([("All",)], "_c2 string")), "_c2"))
+    unique = matched.groupBy("model_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("_c1").alias("_c1"), F.first("_c2").alias("_c2"))
+    resolved = keyed.join(unique, "model_key", "left").withColumn("key_resolved", F.coalesce(F.col("_n") == 1, F.lit(False)))
+    return resolved.select(
+        "model_key",
+        F.when(F.col("key_resolved"), F.col("_c1")).alias("class1"),
+        F.when(F.col("key_resolved"), F.col("_c2")).alias("class2"),
+        "nb_training_data", "iteration_model", "weights", "intercept", "threshold", "saved_at", "key_resolved")
