@@ -193,8 +193,8 @@ def split_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Run requests with defaults applied and the first reason each cannot run."""
-    return normalized_requests(spark, root)
+    """Run requests with defaults applied and the first reason each cannot run, kept in two folders."""
+    return rq.write_requests(normalized_requests(spark, root), work_dir(spark, "normalize_requests"))
 
 
 def split_counts_by_request(spark: SparkSession, root: str) -> DataFrame:
@@ -316,8 +316,8 @@ def run_requests_batch(spark: SparkSession, root: str) -> DataFrame:
     """Run every runnable request, recording each result and storing new models."""
     out = work_dir(spark, "run_requests_batch")
     store = ms.ModelStore(spark, out + "/models", read_table(spark, root, "svm_models"))
-    recorded = exp.run_requests_batch(rq.runnable(normalized_requests(spark, root)), samples_of(spark, root),
-                                      store, out + "/results")
+    requests = rq.write_requests(normalized_requests(spark, root), out + "/requests")
+    recorded = exp.run_requests_batch(rq.runnable(requests), samples_of(spark, root), store, out + "/results")
     return report.request_results(recorded)
 
 
