@@ -337,3 +337,41 @@ SELECT CAST(written_at AT TIME ZONE 'UTC' AS DATE) AS day, class_name, count(*)
        count(DISTINCT sample_index) AS n_samples
 FROM parsed GROUP BY 1, 2
 """
+
+CLASS_FEATURE_PROFILE_SQL = f"""
+WITH {SAMPLE_CTES_SQL},
+exploded AS (
+    SELECT class_name, CAST(i - 1 AS INTEGER) AS position, features[i] AS v
+    FROM latest, range(1, len(features) + 1) AS t(i)
+)
+SELECT class_name, position, avg(v) AS mean_value,
+       count(*) FILTER (WHERE v <> 0) / count(*) AS nonzero_share, count(*) AS n_samples
+FROM exploded GROUP BY class_name, position
+"""
+
+SAMPLE_DRIFT_SQL = f"""
+WITH {SAMPLE_CTES_SQL},
+changed AS (
+    SELECT class_name, sample_index FROM parsed GROUP BY class_name, sample_index
+    HAVING count(DISTINCT features) >= 2
+),
+ordered AS (
+    SELECT p.*,
+        row_number() OVER (PARTITION BY p.class_name, p.sample_index
+                           ORDER BY p.written_at, p.file_path, p.line_no) AS from_first,
+        row_number() OVER (PARTITION BY p.class_name, p.sample_index
+                           ORDER BY p.written_at DESC, p.file_path, p.line_no) AS from_last
+    FROM parsed p JOIN changed USING (class_name, sample_index)
+),
+pairs AS (
+    SELECT f.class_name, f.sample_index, f.written_at AS first_written_at, l.written_at AS last_written_at,
+           list_transform(range(1, len(f.features) + 1), lambda i: l.features[i] - f.features[i]) AS d
+    FROM ordered f JOIN ordered l USING (class_name, sample_index)
+    WHERE f.from_first = 1 AND l.from_last = 1
+)
+SELECT class_name, sample_index, first_written_at, last_written_at,
+       sqrt(list_sum(list_transform(d, lambda x: x * x))) AS l2_distance,
+       list_max(list_transform(d, lambda x: abs(x))) AS max_abs_diff,
+       CAST(len(list_filter(d, lambda x: x <> 0)) AS INTEGER) AS n_changed
+FROM pairs
+"""

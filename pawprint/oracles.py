@@ -23,6 +23,8 @@ ORACLES: dict[str, str] = {
     "stream_extraction_counts": samples.EXTRACTION_COUNTS_SQL,
     "index_gaps": samples.INDEX_GAPS_SQL,
     "feature_vector_stats": samples.FEATURE_VECTOR_STATS_SQL,
+    "class_feature_profile": samples.CLASS_FEATURE_PROFILE_SQL,
+    "sample_drift": samples.SAMPLE_DRIFT_SQL,
     "sample_conflicts": samples.SAMPLE_CONFLICTS_SQL,
     "select_classes": samples.SELECT_CLASSES_SQL,
     "binary_labels": samples.BINARY_LABELS_SQL,
