@@ -9,6 +9,7 @@ code of their jobs; this module only indexes them. Jobs whose results depend
 on training, sketches or measured time have no entry.
 """
 
+from pawprint.operators import photos as photo_ops
 from pawprint.operators import runs, samples
 from pawprint.plans import report
 from pawprint.sources import feature_lines, model_store, photos, requests, run_files
@@ -54,4 +55,5 @@ ORACLES: dict[str, str] = {
     "error_pivot": runs.ERROR_PIVOT_SQL,
     "hourly_run_counts": runs.HOURLY_RUN_COUNTS_SQL,
     "photo_class_index": photos.PHOTO_CLASS_INDEX_SQL,
+    "feature_photo_coverage": photo_ops.FEATURE_PHOTO_COVERAGE_SQL,
 }
