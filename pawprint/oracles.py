@@ -37,6 +37,10 @@ ORACLES: dict[str, str] = {
     "majority_baseline_error": report.MAJORITY_BASELINE_ERROR_SQL,
     "run_keys": report.RUN_KEYS_SQL,
     "pending_configs": report.PENDING_CONFIGS_SQL,
+    "predict_margins": report.PREDICT_MARGINS_SQL,
+    "classify_samples": report.CLASSIFY_SAMPLES_SQL,
+    "score_stored_models": report.SCORE_STORED_MODELS_SQL,
+    "hinge_objective": report.HINGE_OBJECTIVE_SQL,
     "latest_models": model_store.LATEST_MODELS_SQL,
     "first_saved_models": model_store.FIRST_SAVED_MODELS_SQL,
     "load_model": model_store.LOAD_MODEL_SQL,

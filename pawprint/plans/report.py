@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pawprint.operators import svm
 from pawprint.operators.runs import report_lines
-from pawprint.operators.samples import ALL_CLASSES, DEFAULT_ITERATIONS, DEFAULT_THRESHOLD
+from pawprint.operators.samples import ALL_CLASSES, DEFAULT_ITERATIONS, DEFAULT_THRESHOLD, SAMPLE_CTES_SQL
 from pawprint.functions.timestamps import format_utc
 from pawprint.functions.vectors import squared_norm
 from pawprint.session import has_files, materialize, release, small_arrow_batches
@@ -380,3 +380,72 @@ SELECT r.class1, r.class2, r.nb_training_data, r.iteration_model, count(*) AS n_
 FROM runnable r LEFT JOIN stored s USING (class1, class2, nb_training_data, iteration_model)
 GROUP BY r.class1, r.class2, r.nb_training_data, r.iteration_model
 """
+
+_SCORING_CTES_SQL = f"""
+WITH {SAMPLE_CTES_SQL},
+models AS ({LATEST_MODELS_SQL}),
+usable_models AS (SELECT * FROM models WHERE len(weights) = 4096),
+chosen AS (SELECT * FROM usable_models ORDER BY saved_at DESC, model_key LIMIT 1),
+margins AS (
+    SELECT m.class1, m.class2, m.nb_training_data, m.iteration_model, m.threshold, l.class_name, l.sample_index,
+           l.sample_index <= m.nb_training_data AS in_train,
+           CASE WHEN l.class_name = m.class1 THEN 0.0 ELSE 1.0 END AS label,
+           list_inner_product(m.weights, l.features) + m.intercept AS margin
+    FROM usable_models m JOIN latest l
+      ON m.class2 = 'All' OR l.class_name = m.class1 OR l.class_name = m.class2
+),
+scored AS (
+    SELECT *, CASE WHEN threshold IS NULL THEN margin WHEN margin > threshold THEN 1.0 ELSE 0.0 END AS prediction
+    FROM margins
+)
+"""
+
+PREDICT_MARGINS_SQL = _SCORING_CTES_SQL + """
+SELECT s.class_name, s.sample_index, s.label, s.margin, s.prediction
+FROM scored s JOIN chosen c USING (class1, class2, nb_training_data, iteration_model)
+WHERE NOT s.in_train
+"""
+
+CLASSIFY_SAMPLES_SQL = f"""
+WITH {SAMPLE_CTES_SQL},
+models AS ({LATEST_MODELS_SQL}),
+chosen AS (SELECT * FROM models WHERE len(weights) = 4096 ORDER BY saved_at DESC, model_key LIMIT 1),
+margins AS (
+    SELECT l.class_name, l.sample_index, c.threshold,
+           list_inner_product(c.weights, l.features) + c.intercept AS margin
+    FROM latest l, chosen c
+)
+SELECT class_name, sample_index, margin,
+       CASE WHEN threshold IS NULL THEN margin WHEN margin > threshold THEN 1.0 ELSE 0.0 END AS prediction
+FROM margins
+"""
+
+SCORE_STORED_MODELS_SQL = _SCORING_CTES_SQL + """,
+tested AS (SELECT * FROM scored WHERE NOT in_train),
+counts AS (
+    SELECT class1, class2, nb_training_data, iteration_model, count(*) AS test_rows,
+           count(*) FILTER (WHERE prediction <> label) AS wrong,
+           count(*) FILTER (WHERE label = 0.0) AS class1_rows,
+           count(*) FILTER (WHERE label = 0.0 AND prediction <> label) AS class1_wrong
+    FROM tested GROUP BY class1, class2, nb_training_data, iteration_model
+)
+SELECT m.class1, m.class2, m.nb_training_data, m.iteration_model, len(m.weights) = 4096 AS usable,
+       CASE WHEN len(m.weights) = 4096 THEN coalesce(c.test_rows, 0) END AS test_rows,
+       CASE WHEN len(m.weights) = 4096 THEN coalesce(c.wrong, 0) END AS wrong,
+       CASE WHEN len(m.weights) = 4096 THEN coalesce(c.class1_rows, 0) END AS class1_rows,
+       CASE WHEN len(m.weights) = 4096 THEN coalesce(c.class1_wrong, 0) END AS class1_wrong,
+       CASE WHEN len(m.weights) = 4096 AND c.test_rows > 0 THEN c.wrong / c.test_rows END AS error
+FROM models m LEFT JOIN counts c USING (class1, class2, nb_training_data, iteration_model)
+"""
+
+HINGE_OBJECTIVE_SQL = _SCORING_CTES_SQL + """,
+trained AS (
+    SELECT class1, class2, nb_training_data, iteration_model, count(*) AS train_rows,
+           avg(greatest(0.0, 1.0 - (2 * label - 1) * margin)) AS mean_hinge
+    FROM scored WHERE in_train GROUP BY class1, class2, nb_training_data, iteration_model
+)
+SELECT m.class1, m.class2, m.nb_training_data, m.iteration_model, coalesce(t.train_rows, 0) AS train_rows,
+       t.mean_hinge, 0.005 * list_sum(list_transform(m.weights, lambda w: w * w)) AS l2_term,
+       t.mean_hinge + 0.005 * list_sum(list_transform(m.weights, lambda w: w * w)) AS objective
+FROM usable_models m LEFT JOIN trained t USING (class1, class2, nb_training_data, iteration_model)
+"""
