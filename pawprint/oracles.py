@@ -41,6 +41,7 @@ ORACLES: dict[str, str] = {
     "classify_samples": report.CLASSIFY_SAMPLES_SQL,
     "score_stored_models": report.SCORE_STORED_MODELS_SQL,
     "hinge_objective": report.HINGE_OBJECTIVE_SQL,
+    "model_agreement": report.MODEL_AGREEMENT_SQL,
     "latest_models": model_store.LATEST_MODELS_SQL,
     "first_saved_models": model_store.FIRST_SAVED_MODELS_SQL,
     "load_model": model_store.LOAD_MODEL_SQL,
@@ -51,6 +52,7 @@ ORACLES: dict[str, str] = {
     "quarantine_run_files": run_files.QUARANTINE_RUN_FILES_SQL,
     "late_run_files": run_files.LATE_RUN_FILES_SQL,
     "dedupe_runs": runs.DEDUPE_RUNS_SQL,
+    "run_report": runs.RUN_REPORT_SQL,
     "stream_run_report": runs.DEDUPE_RUNS_SQL,
     "run_config_summary": runs.RUN_CONFIG_SUMMARY_SQL,
     "conflicting_run_errors": runs.CONFLICTING_RUN_ERRORS_SQL,

@@ -449,3 +449,25 @@ SELECT m.class1, m.class2, m.nb_training_data, m.iteration_model, coalesce(t.tra
        t.mean_hinge + 0.005 * list_sum(list_transform(m.weights, lambda w: w * w)) AS objective
 FROM usable_models m LEFT JOIN trained t USING (class1, class2, nb_training_data, iteration_model)
 """
+
+MODEL_AGREEMENT_SQL = _SCORING_CTES_SQL + """,
+hard_models AS (SELECT * FROM usable_models WHERE threshold IS NOT NULL),
+model_pairs AS (
+    SELECT a.class1, a.class2, a.nb_training_data, a.iteration_model AS iter_a, b.iteration_model AS iter_b
+    FROM hard_models a JOIN hard_models b
+      ON a.class1 = b.class1 AND a.class2 = b.class2 AND a.nb_training_data = b.nb_training_data
+     AND a.iteration_model < b.iteration_model
+),
+tested AS (SELECT * FROM scored WHERE NOT in_train AND threshold IS NOT NULL),
+agreeing AS (
+    SELECT a.class1, a.class2, a.nb_training_data, a.iteration_model AS iter_a, b.iteration_model AS iter_b,
+           count(*) AS test_rows, count(*) FILTER (WHERE a.prediction = b.prediction) AS n_agree
+    FROM tested a JOIN tested b
+      ON a.class1 = b.class1 AND a.class2 = b.class2 AND a.nb_training_data = b.nb_training_data
+     AND a.iteration_model < b.iteration_model AND a.class_name = b.class_name AND a.sample_index = b.sample_index
+    GROUP BY 1, 2, 3, 4, 5
+)
+SELECT p.class1, p.class2, p.nb_training_data, p.iter_a, p.iter_b, coalesce(g.test_rows, 0) AS test_rows,
+       coalesce(g.n_agree, 0) AS n_agree, CASE WHEN g.test_rows > 0 THEN g.n_agree / g.test_rows END AS agreement
+FROM model_pairs p LEFT JOIN agreeing g USING (class1, class2, nb_training_data, iter_a, iter_b)
+"""
