@@ -76,3 +76,16 @@ def test_zero_margin_predicts_target_class(spark):
                             np.array([np.nan]))
     raw = {r["class_name"]: r["prediction"] for r in svm.score_rows(df, cleared, "test", dim=2).collect()}
     assert raw == {"a": 0.5, "b": 2.5}
+
+
+def test_mirrored_pair_matches_brute_force(spark, data_root):
+    samples = latest_samples(parse_feature_lines(read_table(spark, f"{data_root}/sf0.01", "feature_lines")))
+    top = [r[0] for r in samples.groupBy("class_name").count().orderBy(F.desc("count"), "class_name").limit(2).collect()]
+    high, low = max(top), min(top)
+    e = svm.Experiment(high, low, 150, 20)
+    got = svm.train_many(samples, [e])[e]
+    rows = train_split(samples.select("class_name", "sample_index", "features"), high, low, 150).collect()
+    x = np.array([r["features"] for r in rows])
+    s = np.array([2 * r["label"] - 1 for r in rows])
+    w, t = brute_force(x, s, 20)
+    assert got.iterations_run == t and np.allclose(got.weights, w, rtol=1e-9, atol=1e-12)
