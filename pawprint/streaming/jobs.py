@@ -162,14 +162,18 @@ def hourly_run_counts(files: DataFrame, out_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def stream_extract_features(photos: DataFrame, out_dir: str, model_factory=None) -> DataFrame:
-    """Embed photos as they land, skipping (path, modified_at) versions already embedded."""
+    """Embed photos as they land, skipping paths whose current or a newer version is already embedded."""
     spark = photos.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = _read_parts(spark, out_dir, "features")
         fresh = batch
         if done is not None:
-            fresh = batch.join(done.select("path", "modified_at").distinct(), ["path", "modified_at"], "left_anti")
+            # A version is skipped when the same or a newer one of its path is already embedded.
+            newest = done.groupBy("path").agg(F.max("modified_at").alias("_embedded_at"))
+            fresh = (batch.join(newest, "path", "left")
+                     .where(F.col("_embedded_at").isNull() | (F.col("modified_at") > F.col("_embedded_at")))
+                     .drop("_embedded_at"))
         embed_photos(fresh, model_factory).write.mode("overwrite").parquet(
             _batch_path(out_dir, "features", batch_id))
 

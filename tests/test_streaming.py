@@ -48,3 +48,25 @@ def test_stream_feature_files_equals_latest_samples(spark, data_root, scratch):
     assert _rows(table.select(cols)) == _rows(want.select(cols))
     again = streams.stream_feature_files(streams.stream_parquet(spark, landing, lines.schema, max_files=1), out)
     assert _rows(again.select(cols)) == _rows(want.select(cols))
+
+
+def test_stream_extraction_skips_embedded_versions(spark, scratch):
+    import datetime
+
+    from tests.test_photos import make_png, pattern
+
+    landing = os.path.join(scratch, "photos")
+    schema = "path string, content binary, modified_at timestamp"
+    t0 = datetime.datetime(2026, 3, 1)
+    first = [("images/pug_1.png", make_png(pattern(8, 8, 3, 1), 2), t0 + datetime.timedelta(days=1))]
+    second = [("images/pug_1.png", make_png(pattern(8, 8, 3, 2), 2), t0 + datetime.timedelta(days=2)),
+              ("images/pug_1.png", make_png(pattern(8, 8, 3, 3), 2), t0),
+              ("images/dane_4.png", make_png(pattern(9, 7, 3, 4), 2), t0)]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(landing)
+    out = os.path.join(scratch, "embedded")
+    streams.stream_extract_features(streams.stream_parquet(spark, landing, schema), out)
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(landing)
+    table = streams.stream_extract_features(streams.stream_parquet(spark, landing, schema), out)
+    got = sorted((r["path"], r["modified_at"]) for r in table.collect())
+    assert got == [("images/dane_4.png", t0), ("images/pug_1.png", t0 + datetime.timedelta(days=1)),
+                   ("images/pug_1.png", t0 + datetime.timedelta(days=2))]
