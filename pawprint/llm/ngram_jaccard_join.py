@@ -19,11 +19,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pawprint.llm.components import connected_components
+from pawprint.llm.packing import packed, unpacked
 from pawprint.llm.storage import stored
 from pawprint.llm.words import SPACED, hashed_runs, shingle_set
 from pawprint.tables import read_table
@@ -47,50 +48,63 @@ def _stored_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield k, np.frombuffer(grams.as_py(), np.uint64)
 
 
-def _shared_counts(rows: DataFrame, sets: Callable, fragments: int) -> DataFrame:
-    """For each row's id: the size of its n-gram set and how many of them other rows have too.
-
-    A fragment compares 32 bits of each hash, so a count can be slightly too high but never too low.
-    """
+def _dealt(rows: DataFrame, sets: Callable, fragments: int) -> DataFrame:
+    """Deal the n-grams of all rows to the fragments of the global order, packed: one row for
+    each fragment and Arrow batch, with the owner's id and 32 further bits of each n-gram."""
     width = (1 << 32) // fragments + 1
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
             ids = batch.column("id").to_numpy(zero_copy_only=False)
-            owners, grams = [], []
+            owners, grams = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for k, found in sets(batch):
                 owners.append(np.full(len(found), ids[k]))
                 grams.append(found)
-            if not grams:
-                continue
             owners, grams = np.concatenate(owners), np.concatenate(grams)
             part = (grams >> np.uint64(32)).astype(np.int64) // width
-            part = part.astype(np.uint16) if fragments <= 1 << 16 else part
-            order = np.argsort(part, kind="stable")
+            order = np.argsort(part.astype(np.uint16) if fragments <= 1 << 16 else part, kind="stable")
             part, owners, grams = part[order], owners[order], grams[order].astype(np.uint32)
-            edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else []
+            edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else np.zeros(1, np.int64)
+            source = (TaskContext.get().partitionId() << 32) + number
             yield pa.RecordBatch.from_pydict({
-                "fragment": pa.array([int(part[a]) for a in edges[:-1]], pa.int64()),
-                "ids": pa.array([owners[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)], pa.binary()),
-                "grams": pa.array([grams[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)], pa.binary()),
-            })
+                "fragment": pa.array(part[edges[:-1]], pa.int64()),
+                "source": pa.array([source] * (len(edges) - 1), pa.int64()),
+                "ids": packed(owners, edges), "grams": packed(grams, edges)})
+
+    return rows.mapInArrow(deal, "fragment long, source long, ids binary, grams binary")
+
+
+def _shared_counts(texts: DataFrame, size: int, fragments: int) -> DataFrame:
+    """For each id: the size of its n-gram set, and how many of them other ids have too.
+
+    A fragment compares 32 bits of each hash, so a count can be slightly too high but never too
+    low. Its answer is packed like the question: one row for each batch of texts.
+    """
 
     def count(group: pa.Table) -> pa.Table:
-        ids = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in group["ids"]])
-        grams = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in group["grams"]])
+        (ids, rows), (grams, _) = unpacked(group["ids"], np.int64), unpacked(group["grams"], np.uint32)
         order = np.lexsort((ids, grams))
         same = grams[order[1:]] == grams[order[:-1]]
-        repeats = same & (ids[order[1:]] == ids[order[:-1]])
-        shared, counted = np.zeros(len(grams), np.int64), np.ones(len(grams), np.int64)
+        shared, distinct = np.zeros(len(grams), np.int32), np.ones(len(grams), np.int32)
         shared[order[1:]] = same
         shared[order[:-1]] |= same
-        counted[order[1:]] = ~repeats
-        starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-        return pa.table({"id": ids[starts], "n": np.add.reduceat(counted, starts),
-                         "shared": np.add.reduceat(shared, starts)})
-
-    return (rows.mapInArrow(cut, "fragment long, ids binary, grams binary")
-            .groupBy("fragment").applyInArrow(count, "id long, n long, shared long")
+        distinct[order[1:]] = ~(same & (ids[order[1:]] == ids[order[:-1]]))
+        begins = np.r_[True, ids[1:] != ids[:-1]]
+        begins[rows[:-1]] = True
+        starts = np.flatnonzero(begins)
+        edges = np.searchsorted(starts, rows)
+        return pa.table({"source": group["source"], "ids": packed(ids[starts], edges),
+                         "n": packed(np.add.reduceat(distinct, starts, dtype=np.int32), edges),
+                         "shared": packed(np.add.reduceat(shared, starts, dtype=np.int32), edges)})
+
+    def total(group: pa.Table) -> pa.Table:
+        ids, place = np.unique(unpacked(group["ids"], np.int64)[0], return_inverse=True)
+        n, shared = (np.bincount(place, unpacked(group[c], np.int32)[0]).astype(np.int64) for c in ("n", "shared"))
+        return pa.table({"id": ids, "n": n, "shared": shared})
+
+    return (_dealt(texts, lambda batch: _sets_of_texts(batch, size), fragments)
+            .groupBy("fragment").applyInArrow(count, "source long, ids binary, n binary, shared binary")
+            .groupBy("source").applyInArrow(total, "id long, n long, shared long")
             .groupBy("id").agg(F.sum("n").alias("n"), F.sum("shared").alias("shared")))
 
 
@@ -107,24 +121,40 @@ def _gram_sets(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(pack, "id long, n long, grams binary")
 
 
-def _clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """(id, cluster) of the texts that share one of their rarest n-grams with another text."""
+def _clusters(sets: DataFrame, percent: int, fragments: int) -> DataFrame:
+    """(id, cluster) of the texts that share one of their rarest n-grams with another text.
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k, grams in _stored_sets(batch):
-                yield pa.RecordBatch.from_pydict({
-                    "id": pa.array(np.full(len(grams), batch.column("id")[k].as_py())),
-                    "n": pa.array(np.full(len(grams), len(grams))), "gram": pa.array(grams.view(np.int64))})
-
-    grams = sets.select("id", "grams").mapInArrow(unpack, "id long, n long, gram long")
-    common = grams.groupBy("gram").agg(F.count("*").alias("df"), F.min("id").alias("least")).where("df > 1")
-    # n-grams of a single text come first in the order; they take places in the prefix but join nothing
-    place = F.row_number().over(Window.partitionBy("id").orderBy("df", "gram"))
-    alone = F.col("n") - F.count("*").over(Window.partitionBy("id"))
-    prefix = F.expr(f"n - (n * {percent} + 99) div 100 + 1")
-    edges = (grams.join(common, "gram").withColumn("place", place + alone).where(F.col("place") <= prefix)
-             .select(F.col("id").alias("a"), F.col("least").alias("b")))
+    The global order ranks n-grams by the number of texts that have them, ties by hash. Each
+    fragment tells a text which of its n-grams are shared, by how many and from which id on.
+    """
+    entry = np.dtype([("df", np.uint32), ("gram", np.uint32), ("least", np.int64)])
+
+    def rank(group: pa.Table) -> pa.Table:
+        (ids, rows), (grams, _) = unpacked(group["ids"], np.int64), unpacked(group["grams"], np.uint32)
+        order = np.lexsort((ids, grams))
+        starts = np.flatnonzero(np.r_[True, grams[order[1:]] != grams[order[:-1]]])
+        df = np.diff(starts, append=len(grams))
+        entries = np.empty(len(grams), entry)
+        entries["gram"] = grams
+        entries["df"][order] = np.repeat(df, df)
+        entries["least"][order] = np.repeat(ids[order[starts]], df)
+        return pa.table({"source": group["source"], "fragment": group["fragment"], "ids": group["ids"],
+                         "entries": packed(entries, rows)})
+
+    def prefix(group: pa.Table) -> pa.Table:
+        (ids, rows), (entries, _) = unpacked(group["ids"], np.int64), unpacked(group["entries"], entry)
+        fragment = np.repeat(group["fragment"].to_numpy(), np.diff(rows))
+        order = np.lexsort((entries["gram"], fragment, entries["df"], ids))
+        ids, entries = ids[order], entries[order]
+        starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        n = np.diff(starts, append=len(ids))
+        place = np.arange(len(ids)) - np.repeat(starts, n)
+        joins = (place <= np.repeat(n - -(-n * percent // 100), n)) & (entries["df"] > 1)
+        return pa.table({"a": ids[joins], "b": entries["least"][joins]})
+
+    edges = (_dealt(sets.select("id", "grams"), _stored_sets, fragments)
+             .groupBy("fragment").applyInArrow(rank, "source long, fragment long, ids binary, entries binary")
+             .groupBy("source").applyInArrow(prefix, "a long, b long"))
     return connected_components(edges).toDF("id", "cluster")
 
 
@@ -268,18 +298,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
     length = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = -(-length // FRAGMENT_BYTES) or 1
     can_link = F.col("shared") * 100 >= F.col("n") * percent
-    counts = stored(_shared_counts(texts, lambda batch: _sets_of_texts(batch, size), fragments), "ngram-counts")
+    counts = stored(_shared_counts(texts, size, fragments), "ngram-counts")
+    can_link = counts.where(F.col("shared") * 100 >= F.col("n") * percent)
 
-    sets = _gram_sets(texts.join(counts.where(can_link).select("id"), "id", "left_semi"), size)
+    sets = _gram_sets(texts.join(can_link.select("id"), "id", "left_semi"), size)
     sets = stored(sets.groupBy("id").agg(F.max(F.struct("n", "grams")).alias("s")).select("id", "s.*"), "ngram-sets")
     digests = sets.select("id", F.sha2("grams", 256).alias("digest"))
     copies = stored(digests.join(digests.groupBy("digest").agg(F.min("id").alias("first")), "digest")
                     .select(F.col("id").alias("a"), F.col("first").alias("b")), "ngram-copies")
     single = sets.join(copies.where("a = b").select(F.col("a").alias("id")), "id", "left_semi")
-    remaining = _shared_counts(single.select("id", "grams"), _stored_sets, fragments).where(can_link)
-    single = stored(single.join(remaining.select("id"), "id", "left_semi"), "ngram-candidates")
-
-    members = single.join(_clusters(single, percent), "id")
+    members = single.join(_clusters(single, percent, fragments), "id")
     links = _links(_blocks(members, percent), percent, lots=max(8, 4 * fragments))
     groups = connected_components(links.unionByName(copies)).toDF("id", "component")
     return (texts.select("id").distinct().join(counts.select("id", "n"), "id", "left").join(groups, "id", "left")
