@@ -45,11 +45,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def hashed_runs(texts: pa.Array, values: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (index of the first text, word hashes, first word of each text and the end) for runs of texts.
+def text_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (index of the first text, UTF-8 bytes, where each text begins and the last ends).
 
-    A null text has no words. Each hash depends on the word alone, so equal words of
-    different texts, batches and machines have equal hashes.
+    A null text is empty.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -65,23 +64,36 @@ def hashed_runs(texts: pa.Array, values: np.ndarray) -> Iterator[tuple[int, np.n
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + RUN_BYTES, "right")) - 1)
         last = min(last, len(texts))
-        at = offsets[first:last + 1] - offsets[first]
-        codes = values[data[offsets[first]:offsets[last]]]
-        inside = codes != 0
-        begins = inside.copy()
-        begins[1:] &= ~inside[:-1]
-        edges = at[:-1][at[:-1] < len(codes)]
-        begins[edges] = inside[edges]
-        starts = np.flatnonzero(begins)
-        if len(starts):
-            power, inverse = _powers(1 << max(20, int(len(codes) - 1).bit_length()))
-            hashes = mixed(np.add.reduceat(codes * power[:len(codes)], starts) * inverse[starts])
-        else:
-            hashes = np.zeros(0, np.uint64)
-        yield first, hashes, np.searchsorted(starts, at)
+        yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
 
+def hash_words(data: np.ndarray, at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of a run of texts, and the first word of each text and the end.
+
+    Each hash depends on the word alone, so equal words of different texts, batches and
+    machines have equal hashes.
+    """
+    codes = values[data]
+    inside = codes != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    edges = at[:-1][at[:-1] < len(codes)]
+    begins[edges] = inside[edges]
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
+    power, inverse = _powers(1 << max(20, int(len(codes) - 1).bit_length()))
+    hashes = np.add.reduceat(codes * power[:len(codes)], starts) * inverse[starts]
+    return mixed(hashes), np.searchsorted(starts, at)
+
+
+def hashed_runs(texts: pa.Array, values: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (index of the first text, word hashes, first word of each text and the end) for runs of texts."""
+    for first, data, at in text_runs(texts):
+        yield first, *hash_words(data, at, values)
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` neighbouring words, by its first word; fewer words give no run."""
     n = len(hashes) - size + 1
