@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawprint.llm.storage import stored
+from pawprint.llm.storage import stored, tidy
 
 
+@tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each node of ``edges`` (a, b) to the smallest node it can reach: (node, component).
 

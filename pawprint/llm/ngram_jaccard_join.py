@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pawprint.llm.components import connected_components
 from pawprint.llm.packing import packed, unpacked
-from pawprint.llm.storage import stored
+from pawprint.llm.storage import stored, tidy
 from pawprint.llm.words import SPACED, hashed_runs, shingle_set
 from pawprint.tables import read_table
 
@@ -159,7 +159,7 @@ def _clusters(sets: DataFrame, percent: int, fragments: int) -> DataFrame:
 
 
 def _blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Add ``pairings``, the block pairs in which each cluster member is compared.
+    """(id, cluster, pairings): the block pairs in which each member (id, n, cluster) is compared.
 
     A cluster of one block is a single pairing. In larger ones a member meets the blocks of its
     own size band and of the two next to it; sets further apart cannot reach the threshold.
@@ -183,7 +183,7 @@ def _blocks(members: DataFrame, percent: int) -> DataFrame:
         F.transform(blocks_of(-1), lambda s: F.concat_ws(":", F.col("band") - 1, s, "own", F.lit("next"))))
     return (members.join(sizes, "cluster").withColumn("own", own)
             .withColumn("pairings", F.when(F.col("size") <= BLOCK, F.array(F.lit(""))).otherwise(pairings))
-            .select("id", "n", "grams", "cluster", "size", "pairings"))
+            .select("id", "cluster", "pairings"))
 
 
 def _links(blocks: DataFrame, percent: int, lots: int) -> DataFrame:
@@ -281,6 +281,7 @@ def _spanning_edges(ids: np.ndarray, sizes: np.ndarray, common: np.ndarray,
     return ids[far], ids[root[far]]
 
 
+@tidy
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Group texts whose word n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.
@@ -288,7 +289,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
     Words are parted by ASCII white space and compared with A-Z in lower case. A text of fewer
     than ``size`` words is one n-gram; a null or blank text has none and links with nothing.
     Ids are integers. Rows that repeat an id count as one text: n_shingles covers all of them,
-    links are those of the row with the most n-grams. Rows with a null id are left out.
+    links are those of the greatest text. Rows with a null id are left out.
 
     Returns one row per id: the id, n_shingles (size of the set) and component_id (the smallest
     id reachable over links, its own where it has none).
@@ -301,14 +302,14 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
     counts = stored(_shared_counts(texts, size, fragments), "ngram-counts")
     can_link = counts.where(F.col("shared") * 100 >= F.col("n") * percent)
 
-    sets = _gram_sets(texts.join(can_link.select("id"), "id", "left_semi"), size)
-    sets = stored(sets.groupBy("id").agg(F.max(F.struct("n", "grams")).alias("s")).select("id", "s.*"), "ngram-sets")
+    able = texts.join(can_link.select("id"), "id", "left_semi").groupBy("id").agg(F.max("text").alias("text"))
+    sets = stored(_gram_sets(able, size), "ngram-sets")
     digests = sets.select("id", F.sha2("grams", 256).alias("digest"))
     copies = stored(digests.join(digests.groupBy("digest").agg(F.min("id").alias("first")), "digest")
                     .select(F.col("id").alias("a"), F.col("first").alias("b")), "ngram-copies")
-    single = sets.join(copies.where("a = b").select(F.col("a").alias("id")), "id", "left_semi")
-    members = single.join(_clusters(single, percent, fragments), "id")
-    links = _links(_blocks(members, percent), percent, lots=max(8, 4 * fragments))
+    single = stored(sets.join(copies.where("a = b").select(F.col("a").alias("id")), "id", "left_semi"), "ngram-single")
+    members = single.select("id", "n").join(_clusters(single, percent, fragments), "id")
+    links = _links(single.join(_blocks(members, percent), "id"), percent, lots=max(8, 4 * fragments))
     groups = connected_components(links.unionByName(copies)).toDF("id", "component")
     return (texts.select("id").distinct().join(counts.select("id", "n"), "id", "left").join(groups, "id", "left")
             .select(F.col("id").alias(id_col), F.coalesce("n", F.lit(0)).alias("n_shingles"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pawprint.llm.packing import packed, unpacked
-from pawprint.llm.storage import stored
+from pawprint.llm.storage import stored, tidy
 from pawprint.llm.words import ALPHANUMERIC, hashed_runs
 from pawprint.tables import read_table
 
@@ -207,6 +207,7 @@ def _matches(index: DataFrame, phrases: Phrases, slop: int, spark: SparkSession)
             .applyInArrow(match, "shard long, text int, items array<long>, spans array<struct<first: long, last: long>>"))
 
 
+@tidy
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """How much of each text also stands in the test passages ``items`` (item_id, text).
 

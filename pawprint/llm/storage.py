@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pawprint.session import work_dir
 
+#: Folders of the tables that the running operator has stored.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 #: Rows and bytes of one Arrow batch when whole texts go to Python workers.
 TEXT_BATCH_ROWS = 4000
 TEXT_BATCH_BYTES = 16 << 20
@@ -24,9 +29,34 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     with text_batches(spark):
         df.write.parquet(path)
+    if _made.get() is not None:
+        _made.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store an operator's result and remove the tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        outer, inner = _made.get(), []
+        _made.set(inner)
+        try:
+            result = operator(*args, **kwargs)
+            _made.set(outer)
+            result = stored(result, operator.__name__)
+        finally:
+            _made.set(outer)
+        spark = result.sparkSession
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in inner:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+        return result
+
+    return run
+
+
 @contextlib.contextmanager
 def text_batches(spark: SparkSession) -> Iterator[None]:
     """Bound the Arrow batches of the actions run inside, so that long texts fit a worker's memory."""
