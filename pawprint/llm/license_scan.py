@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +40,22 @@ def bigrams(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def telling_words(pairs: list[str], common: float) -> set[str]:
+    """Words of a template, long ones first, of which every text that shares ``common`` bigrams has one."""
+    found, left = set(), [set(p.split(" ")) for p in pairs]
+    while left and len(left) >= common:
+        found.add(max(set().union(*left), key=lambda w: (len(w), w)))
+        left = [p for p in left if not p & found]
+    return found
+
+
 def scan_licences(docs: DataFrame, templates: Iterable[tuple[str, str]] = tuple(TEMPLATES), percent: int = 80,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines of the texts that are ``percent`` or more alike to a licence template.
 
     Likeness is the Dice coefficient of the sets of word bigrams, twice the common ones by the sum
-    of both sizes. Sets whose sizes alone rule the threshold out are never compared. Each line is
+    of both sizes. Sets whose sizes alone rule the threshold out are never compared, and lines
+    without a telling word of any template are not even split. Each line is
     judged where it is read, without a shuffle, so common lines and long texts need no care.
 
     Returns (id, line_no from 1, licence, likeness); of several templates the most alike, then the
@@ -56,15 +68,19 @@ def scan_licences(docs: DataFrame, templates: Iterable[tuple[str, str]] = tuple(
         raise ValueError("no template has two words")
     shapes = F.array(*(F.struct(F.lit(t.licence).alias("licence"), F.array(*map(F.lit, t.pairs)).alias("pairs")) for t in known))
     sizes = [len(t.pairs) for t in known]
-    lines = docs.select(F.col(id_col), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    # a line's distinct bigrams are at most its words less one; most prose is too short or too long
-    lines = (lines.withColumn("words", F.split(normalised(F.col("line")), " ")).where(F.size("words") > min(sizes) * low)
-             .withColumn("pairs", bigrams(F.col("words"))).where(F.size("pairs").between(min(sizes) * low, max(sizes) * high)))
+    words = sorted(set().union(*(telling_words(t.pairs, percent / 200 * (1 + low) * len(t.pairs)) for t in known)))
+    lines = docs.select(F.col(id_col), F.posexplode(F.split(F.lower(text_col), "\n")).alias("line_no", "line"))
+    lines = lines.where(reduce(or_, (F.contains(F.col("line"), F.lit(w)) for w in words)))
+    # explode() of a single value keeps Spark from computing it again for each later use
+    lines = lines.select(id_col, "line_no", F.explode(F.array(F.split(normalised(F.col("line")), " "))).alias("words"))
+    lines = (lines.where(F.size("words") > min(sizes) * low)
+             .select(id_col, "line_no", F.explode(F.array(bigrams(F.col("words")))).alias("pairs"))
+             .where(F.size("pairs").between(min(sizes) * low, max(sizes) * high)))
     near = F.filter(shapes, lambda t: F.size("pairs").between(F.size(t["pairs"]) * low, F.size(t["pairs"]) * high))
     rated = F.transform(near, lambda t: F.struct(
         (-2.0 * F.size(F.array_intersect("pairs", t["pairs"])) / (F.size("pairs") + F.size(t["pairs"]))).alias("unlike"),
         t["licence"].alias("licence")))
-    return (lines.withColumn("best", F.array_min(rated)).where(F.col("best.unlike") * -100 >= percent - 1e-9)
+    return (lines.select(id_col, "line_no", F.explode(F.array(F.array_min(rated))).alias("best")).where(F.col("best.unlike") * -100 >= percent - 1e-9)
             .select(id_col, (F.col("line_no") + 1).alias("line_no"), "best.licence", (-F.col("best.unlike")).alias("likeness")))
 
 
