@@ -7,11 +7,12 @@ from typing import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pawprint.operators import svm
 from pawprint.operators.runs import report_lines
 from pawprint.operators.samples import ALL_CLASSES, DEFAULT_ITERATIONS, DEFAULT_THRESHOLD, SAMPLE_CTES_SQL
-from pawprint.functions.timestamps import format_utc
+from pawprint.functions.timestamps import utc_hour, utc_stamp
 from pawprint.functions.vectors import squared_norm
 from pawprint.session import has_files, materialize, release, small_arrow_batches
 from pawprint.sources import run_files as rf
@@ -59,7 +60,7 @@ def majority_baseline_error(counts: DataFrame) -> DataFrame:
 
 def run_keys(valid_requests: DataFrame) -> DataFrame:
     """Model key, single-run file name and sweep file name of each request."""
-    stamp = format_utc(F.col("requested_at"), "yyyyMMddHHmmss")
+    stamp = utc_stamp(F.col("requested_at"))
     return valid_requests.select(
         "request_id",
         model_key(F.col("class1"), F.col("class2"), F.col("nb_training_data"), F.col("iteration_model"))
@@ -267,55 +268,25 @@ def convert_run_files(files: DataFrame, path: str) -> DataFrame:
     return rf.read_runs(spark, path)
 
 
-def _late_in_partition(offsets: dict[int, int | None]):
-    def run(frames):
-        for pdf in frames:
-            if pdf.empty:
-                continue
-            pid = int(pdf["pid"].iloc[0])
-            per_landing = pdf.groupby("landed_us", sort=True)["run_us"].max()
-            running = per_landing.cummax().shift(1)
-            start = offsets.get(pid)
-            if start is not None:
-                running = running.where(running >= start, start)
-            prior = pdf["landed_us"].map(running)
-            yield pd.DataFrame({"file_name": pdf["file_name"].values,
-                                "prior_us": prior.astype("Int64").values})
-    return run
-
-
 def late_run_files(files: DataFrame, hours: int = 24) -> DataFrame:
     """Files whose run time is over ``hours`` before the newest run time landed strictly earlier.
 
-    The prefix maximum runs in two passes without gathering the table: the
-    files are range-partitioned by landing time (equal times share a
-    partition), each partition's largest run time is collected (one value per
-    partition), and each partition then combines the maxima of the partitions
-    before it with its own running maximum.
+    The running maximum needs no global sort: landing times are first reduced to one row each,
+    every hour of landing looks back within itself, and the hours' own maxima, one small row
+    each, carry what landed before.
     """
     meta = files.select("file_name", rf.run_ts_from_name(F.col("file_name")).alias("run_ts"), "landed_at")
-    ranged = materialize(
-        meta.repartitionByRange("landed_at")
-        .select("*", F.spark_partition_id().alias("pid"), F.unix_micros("landed_at").alias("landed_us"),
-                F.unix_micros("run_ts").alias("run_us")))
-    try:
-        maxima = sorted((r["pid"], r["m"]) for r in ranged.groupBy("pid").agg(F.max("run_us").alias("m")).collect())
-        offsets: dict[int, int | None] = {}
-        best = None
-        for pid, m in maxima:
-            offsets[pid] = best
-            if m is not None and (best is None or m > best):
-                best = m
-        prior = ranged.select("pid", "file_name", "landed_us", "run_us").mapInPandas(
-            _late_in_partition(offsets), "file_name string, prior_us long")
-        joined = ranged.join(prior, "file_name").withColumn("prior_max_run_ts", F.timestamp_micros("prior_us"))
-        late = joined.where(F.col("run_us") < F.col("prior_us") - F.lit(hours * 3600 * 1_000_000))
-        result = late.select(
-            "file_name", "run_ts", "landed_at", "prior_max_run_ts",
-            (F.unix_seconds("prior_max_run_ts") - F.unix_seconds("run_ts")).alias("lateness_seconds"))
-        return materialize(result)
-    finally:
-        release(ranged)
+    times = meta.groupBy("landed_at").agg(F.max("run_ts").alias("newest")).withColumn("hour", utc_hour(F.col("landed_at")))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    hourly = times.groupBy("hour").agg(F.max("newest").alias("newest")).select(
+        "hour", F.max("newest").over(earlier.orderBy("hour")).alias("before"))
+    within = F.max("newest").over(earlier.partitionBy("hour").orderBy("landed_at"))
+    prior = times.withColumn("within", within).join(hourly, "hour").select(
+        "landed_at", F.greatest("before", "within").alias("prior_max_run_ts"))
+    lateness = F.unix_micros("prior_max_run_ts") - F.unix_micros("run_ts")
+    return (meta.join(prior, "landed_at").where(lateness > hours * 3_600_000_000)
+            .select("file_name", "run_ts", "landed_at", "prior_max_run_ts",
+                    (F.unix_seconds("prior_max_run_ts") - F.unix_seconds("run_ts")).alias("lateness_seconds")))
 
 
 # --------------------------------------------------------------------------

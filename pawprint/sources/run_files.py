@@ -5,11 +5,9 @@ record objects (indented or on one line). Older files spell two durations
 ``train_duration`` and ``predict_duration``; newer ones ``training_duration``
 and ``prediction_duration``. The time in the file name is the run time.
 
-The records are read with Spark's VARIANT type (``try_parse_json`` and
-``variant_get``), so key order and spelling never matter and the parse stays
-in the JVM. Strict validity (one complete JSON value, no trailing text, no
-non-standard numbers) is judged by a small vectorised helper, because the
-VARIANT parser tolerates text after the first value.
+One strict parser (one complete JSON value, no trailing text, no non-standard
+numbers) decides what is readable and rewrites it as plain JSON. Fields are then
+read with Spark's VARIANT type, so key order and spelling never matter.
 """
 
 from __future__ import annotations
@@ -65,6 +63,12 @@ def body_shape(bodies: pd.Series) -> pd.Series:
     return bodies.map(_shape)
 
 
+@F.pandas_udf(T.StringType())
+def readable_records(bodies: pd.Series) -> pd.Series:
+    """The records of readable bodies as plain JSON, with the last value of a repeated key; else null."""
+    return bodies.map(lambda body: json.dumps(json.loads(body)) if _shape(body) == "records" else None)
+
+
 def run_ts_from_name(file_name: Column) -> Column:
     """The 14 digits before the final ``.json`` of a file name, as a UTC timestamp."""
     digits = F.regexp_extract(file_name, r"([0-9]{14})\.json$", 1)
@@ -78,8 +82,8 @@ def scan_run_files(files: DataFrame) -> DataFrame:
     ``run_ts`` comes from the file name; the two duration spellings are
     joined, the long one first.
     """
-    readable = files.withColumn("_shape", body_shape("body")).where(F.col("_shape") == "records")
-    parsed = readable.select("file_name", F.try_parse_json("body").alias("_v"))
+    parsed = (files.select("file_name", F.try_parse_json(readable_records("body")).alias("_v"))
+              .where(F.col("_v").isNotNull()))
     as_array = F.when(
         F.schema_of_variant("_v").startswith("ARRAY"),
         F.try_variant_get("_v", "$", "array<variant>"),

@@ -170,7 +170,8 @@ def stream_extract_features(photos: DataFrame, out_dir: str, model_factory=None)
         fresh = batch
         if done is not None:
             # A version is skipped when the same or a newer one of its path is already embedded.
-            newest = done.groupBy("path").agg(F.max("modified_at").alias("_embedded_at"))
+            # A replayed batch must not take its own earlier output for work already done.
+            newest = done.where(F.col("batch") != batch_id).groupBy("path").agg(F.max("modified_at").alias("_embedded_at"))
             fresh = (batch.join(newest, "path", "left")
                      .where(F.col("_embedded_at").isNull() | (F.col("modified_at") > F.col("_embedded_at")))
                      .drop("_embedded_at"))
