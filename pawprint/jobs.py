@@ -444,13 +444,15 @@ def normalize_photos(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embed_photos(spark: SparkSession, root: str) -> DataFrame:
-    """Usable photos embedded to 4,096 values (stand-in network unless one is supplied)."""
-    return photo_ops.embed_photos(read_table(spark, root, "image_files", parallelism(spark)))
+    """Usable photos embedded to 4,096 values by the stand-in network."""
+    return photo_ops.embed_photos(read_table(spark, root, "image_files", parallelism(spark)),
+                                  photo_ops.StandInNetwork)
 
 
 def extract_features(spark: SparkSession, root: str) -> DataFrame:
     """Whole extraction: decode, resize, normalise, embed and write feature rows."""
-    return extraction.extract_features(read_table(spark, root, "image_files", parallelism(spark)), work_dir(spark, "extract_features"))
+    return extraction.extract_features(read_table(spark, root, "image_files", parallelism(spark)),
+                                       work_dir(spark, "extract_features"), photo_ops.StandInNetwork)
 
 
 def photo_quality_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -510,4 +512,4 @@ def hourly_run_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_extract_features(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows appended by a stream that embeds photos as they land."""
     return streams.stream_extract_features(_stream_of(spark, root, "image_files"),
-                                           work_dir(spark, "stream_extract_features"))
+                                           work_dir(spark, "stream_extract_features"), photo_ops.StandInNetwork)

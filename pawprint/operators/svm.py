@@ -12,6 +12,7 @@ and ``N`` training rows, for ``t = 1 .. iterations``::
 
 How it runs on Spark
 --------------------
+* Training rows are packed once into binary blocks, which every pass reads.
 * Many experiments train together. Each Spark pass scores every training row
   against the weights of every experiment still running (a NumPy matrix
   product inside ``mapInArrow``), and emits one partial gradient per
@@ -51,8 +52,8 @@ CONVERGENCE_TOL = 0.001
 MAX_MODELS_PER_PASS = 1024
 #: Rows of a batch multiplied at once inside a task.
 ROWS_PER_PRODUCT = 1024
-#: Most training rows a task is given when tasks are merged to bound partials.
-MAX_ROWS_PER_TASK = 200_000
+#: Blocks of packed training rows that a worker receives at once.
+BLOCKS_PER_BATCH = 1
 
 
 @dataclass(frozen=True)
@@ -159,7 +160,7 @@ def _list_array(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(rows.reshape(-1)))
 
 
-def _gradient_kernel(bc, dim: int, packed: bool = False):
+def _gradient_kernel(bc, dim: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = bc.value
         codes, c1, c2, rest, n, w = (state[k] for k in ("codes", "c1", "c2", "rest", "n", "w"))
@@ -168,9 +169,10 @@ def _gradient_kernel(bc, dim: int, packed: bool = False):
         grad = np.zeros((k, dim))
         count = np.zeros(k, dtype=np.int64)
         for batch in batches:
-            for start in range(0, len(batch), ROWS_PER_PRODUCT):
-                part = batch.slice(start, ROWS_PER_PRODUCT)
-                names, idx, x = _batch_arrays(part, dim)
+            for packed_names, packed_idx, packed_x in zip(*batch.columns, strict=True):
+                names = packed_names.as_py()
+                idx = np.frombuffer(packed_idx.as_buffer(), dtype=np.int64)
+                x = np.frombuffer(packed_x.as_buffer(), dtype=np.float64).reshape(-1, dim)
                 for rows, models, sign in _blocks(names, codes, c1, relevant, rest_idx):
                     xb = x[rows]
                     member = idx[rows][:, None] <= n[models][None, :]
@@ -178,18 +180,7 @@ def _gradient_kernel(bc, dim: int, packed: bool = False):
                     grad[models] += (active * sign).T @ xb
                     count[models] += member.sum(axis=0)
         keep = np.nonzero(count)[0]
-        if not len(keep):
-            return
-        if packed:
-            # One row per task holding every partial as raw bytes: the JVM only
-            # copies the buffer instead of converting each value.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([keep.astype(np.int32).tobytes()], pa.binary()),
-                 pa.array([count[keep].astype(np.int64).tobytes()], pa.binary()),
-                 pa.array([np.ascontiguousarray(grad[keep]).tobytes()], pa.binary())],
-                names=["models", "n_rows", "grads"],
-            )
-        else:
+        if len(keep):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keep.astype(np.int32)), pa.array(count[keep]), _list_array(grad[keep])],
                 names=["model", "n_rows", "grad"],
@@ -290,41 +281,35 @@ def _trajectory_rows(samples: DataFrame, trajectories: Sequence[tuple]) -> DataF
     return rows
 
 
-#: Largest total size of per-task partial gradients fetched without a shuffle.
-DIRECT_PARTIALS_BYTES = 128 << 20
-
+def _blocks_of_rows(rows: DataFrame, dim: int) -> DataFrame:
+    """Training rows packed into one binary block per Arrow batch, which each pass reads without conversion."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                names, idx, x = _batch_arrays(batch, dim)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([names], pa.list_(pa.string())), pa.array([idx.tobytes()], pa.binary()),
+                     pa.array([np.ascontiguousarray(x).tobytes()], pa.binary())],
+                    names=["class_names", "indexes", "vectors"])
+    return rows.mapInArrow(run, "class_names array<string>, indexes binary, vectors binary")
 
-def _sum_partials(rows: DataFrame, bc, k: int, dim: int, tasks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Run one gradient pass and add its per-task partial gradients.
 
-    When all partials together are small (tasks x models x dim doubles within
-    :data:`DIRECT_PARTIALS_BYTES`) each task sends its partials as one packed
-    row and the driver adds them, which saves a shuffle stage per iteration.
-    Otherwise a grouped ``Summarizer.sum`` adds them on the executors with
-    map-side combining and only one vector per model reaches the driver.
-    """
-    grads = np.zeros((k, dim))
-    n_rows = np.zeros(k, dtype=np.int64)
-    if tasks * k * dim * 8 <= DIRECT_PARTIALS_BYTES:
-        packed = rows.mapInArrow(_gradient_kernel(bc, dim, packed=True),
-                                 "models binary, n_rows binary, grads binary").toArrow()
-        for i in range(packed.num_rows):
-            models = np.frombuffer(packed.column("models")[i].as_py(), dtype=np.int32)
-            grads[models] += np.frombuffer(packed.column("grads")[i].as_py(), dtype=np.float64).reshape(-1, dim)
-            n_rows[models] += np.frombuffer(packed.column("n_rows")[i].as_py(), dtype=np.int64)
-        return grads, n_rows
-    partial = rows.mapInArrow(_gradient_kernel(bc, dim), "model int, n_rows long, grad array<double>")
+def _sum_gradients(blocks: DataFrame, bc, k: int, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Run one gradient pass; the executors add the partial gradients of the tasks."""
+    partial = blocks.mapInArrow(_gradient_kernel(bc, dim), "model int, n_rows long, grad array<double>")
     summed = partial.groupBy("model").agg(
         F.sum("n_rows").alias("n_rows"),
         vector_to_array(Summarizer.sum(array_to_vector("grad"))).alias("grad"),
-    ).collect()
-    for r in summed:
-        grads[r["model"]] = np.asarray(r["grad"], dtype=np.float64)
-        n_rows[r["model"]] = r["n_rows"]
+    ).toArrow()
+    grads, n_rows = np.zeros((k, dim)), np.zeros(k, dtype=np.int64)
+    models = summed["model"].to_numpy()
+    if len(models):
+        grads[models] = summed["grad"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
+        n_rows[models] = summed["n_rows"].to_numpy()
     return grads, n_rows
 
 
-def _train_group(spark: SparkSession, rows: DataFrame, trajectories: list[tuple], dim: int,
+def _train_group(spark: SparkSession, blocks: DataFrame, trajectories: list[tuple], dim: int,
                  snapshots: dict[tuple, set[int]]) -> dict[tuple, dict[int, TrainedModel]]:
     """Run a group of trajectories to their largest iteration count."""
     k = len(trajectories)
@@ -336,23 +321,14 @@ def _train_group(spark: SparkSession, rows: DataFrame, trajectories: list[tuple]
     counts = np.zeros(k, dtype=np.int64)
     done_at = np.zeros(k, dtype=np.int64)
     out: dict[tuple, dict[int, TrainedModel]] = {t: {} for t in trajectories}
-    partitions = rows.rdd.getNumPartitions()
-    total_rows = rows.count()
     t = 0
     while running.any():
         t += 1
         live = np.nonzero(running)[0]
         state = {"codes": codes, "c1": c1[live], "c2": c2[live], "rest": rest[live], "n": n[live], "w": w[live]}
-        # Each task sends one partial per model it touches and reads the whole
-        # broadcast, so with many models fewer, larger tasks cost less: about
-        # sqrt(rows / models) tasks balance reading rows against sending
-        # partials. Merging stops where a task would get too many rows.
-        tasks = max(1, min(partitions, int(round(math.sqrt(total_rows / len(live))))))
-        tasks = max(tasks, min(partitions, -(-total_rows // MAX_ROWS_PER_TASK)))
-        data = rows if tasks >= partitions else rows.coalesce(tasks)
         bc = spark.sparkContext.broadcast(state)
         try:
-            grads, n_rows = _sum_partials(data, bc, len(live), dim, tasks)
+            grads, n_rows = _sum_gradients(blocks, bc, len(live), dim)
         finally:
             bc.destroy()
         if t == 1:
@@ -405,21 +381,16 @@ def train_many(samples: DataFrame, experiments: Iterable[Experiment], dim: int =
         snapshots.setdefault(traj, set()).add(max(int(e.iterations), 0))
         orient[e] = (traj, sign)
     trajectories = sorted(snapshots)
-    # Rows already cached by the caller are only filtered; otherwise they are
-    # computed once here for all the passes.
-    own = not samples.is_cached
-    rows = _trajectory_rows(samples, trajectories)
-    if own:
-        rows = materialize(rows)
+    with small_arrow_batches(spark):
+        blocks = materialize(_blocks_of_rows(_trajectory_rows(samples, trajectories), dim))
     results: dict[tuple, dict[int, TrainedModel]] = {}
     try:
-        with small_arrow_batches(spark):
+        with small_arrow_batches(spark, BLOCKS_PER_BATCH):
             for start in range(0, len(trajectories), MAX_MODELS_PER_PASS):
                 group = trajectories[start:start + MAX_MODELS_PER_PASS]
-                results.update(_train_group(spark, rows, group, dim, snapshots))
+                results.update(_train_group(spark, blocks, group, dim, snapshots))
     finally:
-        if own:
-            release(rows)
+        release(blocks)
     trained = {}
     for e in wanted:
         traj, sign = orient[e]
@@ -501,59 +472,6 @@ def score_rows(samples: DataFrame, bank: ModelBank, split: str | None = "test",
     return out
 
 
-def _split_kernel(bc):
-    """Per-model counts of train rows, test rows and their target-class rows, from keys only."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        s = bc.value
-        k = len(s["c1"])
-        acc = np.zeros((k, 4), dtype=np.int64)
-        for batch in batches:
-            names = batch.column(batch.schema.get_field_index("class_name")).to_pylist()
-            idx = batch.column(batch.schema.get_field_index("sample_index")).to_numpy(
-                zero_copy_only=False).astype(np.int64)
-            train, sign = _selection(names, idx, s["codes"], s["c1"], s["c2"], s["rest"], s["n"], train=True)
-            test, _ = _selection(names, idx, s["codes"], s["c1"], s["c2"], s["rest"], s["n"], train=False)
-            target = sign < 0
-            acc[:, 0] += train.sum(axis=0)
-            acc[:, 1] += test.sum(axis=0)
-            acc[:, 2] += (train & target).sum(axis=0)
-            acc[:, 3] += (test & target).sum(axis=0)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(k, dtype=np.int32))] + [pa.array(acc[:, j]) for j in range(4)],
-            names=["model", "train_rows", "test_rows", "train_target_rows", "test_target_rows"],
-        )
-    return run
-
-
-def split_counts_many(samples: DataFrame, experiments: Sequence[Experiment]) -> dict[Experiment, tuple]:
-    """Train and test row counts, in total and of the target class, of many experiments.
-
-    One pass over the sample keys (no vectors): each task counts its rows for
-    every experiment at once and a grouped sum adds the tasks.
-    """
-    spark = samples.sparkSession
-    wanted = list(dict.fromkeys(experiments))
-    out = {e: (0, 0, 0, 0) for e in wanted}
-    keys = samples.select("class_name", "sample_index")
-    for start in range(0, len(wanted), MAX_MODELS_PER_PASS * 8):
-        group = wanted[start:start + MAX_MODELS_PER_PASS * 8]
-        codes, c1, c2, rest = _encode([e.class1 for e in group], [e.class2 for e in group])
-        state = {"codes": codes, "c1": c1, "c2": c2, "rest": rest,
-                 "n": np.array([e.n for e in group], dtype=np.int64)}
-        bc = spark.sparkContext.broadcast(state)
-        try:
-            counted = keys.mapInArrow(
-                _split_kernel(bc), "model int, train_rows long, test_rows long, train_target_rows long, "
-                                   "test_target_rows long",
-            ).groupBy("model").agg(*[F.sum(c).alias(c) for c in (
-                "train_rows", "test_rows", "train_target_rows", "test_target_rows")]).collect()
-        finally:
-            bc.destroy()
-        for r in counted:
-            out[group[r["model"]]] = (r["train_rows"], r["test_rows"], r["train_target_rows"], r["test_target_rows"])
-    return out
-
-
 def _agreement_kernel(bc, dim: int):
     """Per pair of models over the same test rows: rows and rows with equal predictions."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from pawprint.sources.feature_lines import feature_line
 from pawprint.sources.photos import base_name
 
 
-def extract_features(photos: DataFrame, out_dir: str, model_factory=None) -> DataFrame:
+def extract_features(photos: DataFrame, out_dir: str, model_factory: Callable) -> DataFrame:
     """Embed every usable photo and write feature rows; returns the written rows.
 
     Rows are written in the raw feature-line layout (file_path, line_no, line,

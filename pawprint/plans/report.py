@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,21 +25,40 @@ HALF_REG = svm.REG_PARAM / 2
 MODELS_PER_GROUP = svm.MAX_MODELS_PER_PASS
 
 
-def _experiments(requests: DataFrame) -> DataFrame:
-    return requests.select(
-        "request_id", "class1", "class2", F.col("nb_training_data").alias("n"), "iteration_model")
-
-
 def split_counts_by_request(valid_requests: DataFrame, samples: DataFrame) -> DataFrame:
-    """Train and test counts of every runnable request, computed once per configuration."""
-    spark = samples.sparkSession
-    configs = [svm.Experiment(r["class1"], r["class2"], r["n"]) for r in
-               _experiments(valid_requests).select("class1", "class2", "n").distinct().toLocalIterator()]
-    counts = svm.split_counts_many(samples, configs)
-    table = spark.createDataFrame(
-        [(e.class1, e.class2, e.n) + tuple(int(v) for v in c) for e, c in counts.items()],
-        "class1 string, class2 string, nb_training_data int, train_rows long, test_rows long, "
-        "train_class1_rows long, test_class1_rows long")
+    """Train and test counts of every runnable request, in total and of its target class.
+
+    Samples are counted per class and index, and once more per index for the requests against
+    all classes. A running sum over the indexes then answers every threshold that is asked for.
+    """
+    configs = valid_requests.select("class1", "class2", F.col("nb_training_data").alias("n")).distinct()
+    counted = samples.groupBy("class_name", "sample_index").agg(F.count(F.lit(1)).alias("rows"))
+    counted = counted.select(F.col("class_name").alias("name"), F.lit(False).alias("every"),
+                             F.col("sample_index").alias("n"), "rows").unionByName(
+        counted.groupBy(F.col("sample_index").alias("n")).agg(F.sum("rows").alias("rows"))
+        .withColumns({"name": F.lit(ALL_CLASSES), "every": F.lit(True)}))
+    asked = configs.select("n", F.explode(F.array(
+        F.struct(F.col("class1").alias("name"), F.lit(False).alias("every")),
+        F.struct(F.col("class2").alias("name"), (F.col("class2") == ALL_CLASSES).alias("every")))).alias("side"))
+    asked = asked.select("side.name", "side.every", "n").distinct()
+    upto = Window.partitionBy("name", "every").orderBy("n").rangeBetween(Window.unboundedPreceding, 0)
+    answers = (counted.withColumn("asked", F.lit(False))
+               .unionByName(asked.withColumns({"rows": F.lit(0).cast("long"), "asked": F.lit(True)}))
+               .withColumn("train", F.sum("rows").over(upto)).where("asked")
+               .join(counted.groupBy("name", "every").agg(F.sum("rows").alias("total")), ["name", "every"])
+               .select("name", "every", "n", F.struct("train", (F.col("total") - F.col("train")).alias("test")).alias("c")))
+    target = answers.where(~F.col("every")).select(F.col("name").alias("class1"), "n", F.col("c").alias("one"))
+    other = answers.select(F.col("name").alias("class2"), "every", "n", F.col("c").alias("two"))
+    table = (configs.withColumn("every", F.col("class2") == ALL_CLASSES)
+             .join(target, ["class1", "n"], "left").join(other, ["class2", "every", "n"], "left"))
+
+    def both(split: str) -> Column:
+        one, two = (F.coalesce(F.col(f"{side}.{split}"), F.lit(0)) for side in ("one", "two"))
+        return F.when(F.col("every") | (F.col("class1") == F.col("class2")), two).otherwise(one + two)
+
+    table = table.select("class1", "class2", F.col("n").alias("nb_training_data"),
+                         both("train").alias("train_rows"), both("test").alias("test_rows"),
+                         F.col("one.train").alias("train_class1_rows"), F.col("one.test").alias("test_class1_rows"))
     return valid_requests.join(table, ["class1", "class2", "nb_training_data"], "left").select(
         "request_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)

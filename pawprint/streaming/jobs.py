@@ -161,7 +161,7 @@ def hourly_run_counts(files: DataFrame, out_dir: str) -> DataFrame:
 # Photos -> feature rows
 # --------------------------------------------------------------------------
 
-def stream_extract_features(photos: DataFrame, out_dir: str, model_factory=None) -> DataFrame:
+def stream_extract_features(photos: DataFrame, out_dir: str, model_factory) -> DataFrame:
     """Embed photos as they land, skipping paths whose current or a newer version is already embedded."""
     spark = photos.sparkSession
 

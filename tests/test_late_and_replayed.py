@@ -6,6 +6,7 @@ import shutil
 import numpy as np
 from pyspark.sql import functions as F
 
+from pawprint.operators.photos import StandInNetwork
 from pawprint.functions.timestamps import parse_utc, utc_date, utc_stamp
 from pawprint.plans.report import late_run_files
 from pawprint.sources.run_files import scan_run_files
@@ -53,7 +54,7 @@ def test_a_replayed_batch_keeps_its_rows(spark, scratch):
 
     def run():
         stream = streams.stream_parquet(spark, f"{scratch}/landing", files.schema)
-        return streams.stream_extract_features(stream, f"{scratch}/out")
+        return streams.stream_extract_features(stream, f"{scratch}/out", StandInNetwork)
 
     assert run().count() == 3
     # The job stops after writing its output and before recording the batch as done.

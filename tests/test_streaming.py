@@ -1,6 +1,7 @@
 import os
 import random
 
+from pawprint.operators.photos import StandInNetwork
 from pawprint.operators.runs import dedupe_runs, hourly_counts
 from pawprint.operators.samples import latest_samples
 from pawprint.sources.feature_lines import parse_feature_lines
@@ -64,9 +65,9 @@ def test_stream_extraction_skips_embedded_versions(spark, scratch):
               ("images/dane_4.png", make_png(pattern(9, 7, 3, 4), 2), t0)]
     spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(landing)
     out = os.path.join(scratch, "embedded")
-    streams.stream_extract_features(streams.stream_parquet(spark, landing, schema), out)
+    streams.stream_extract_features(streams.stream_parquet(spark, landing, schema), out, StandInNetwork)
     spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(landing)
-    table = streams.stream_extract_features(streams.stream_parquet(spark, landing, schema), out)
+    table = streams.stream_extract_features(streams.stream_parquet(spark, landing, schema), out, StandInNetwork)
     got = sorted((r["path"], r["modified_at"]) for r in table.collect())
     assert got == [("images/dane_4.png", t0), ("images/pug_1.png", t0 + datetime.timedelta(days=1)),
                    ("images/pug_1.png", t0 + datetime.timedelta(days=2))]
