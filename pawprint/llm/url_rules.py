@@ -49,20 +49,24 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(found)
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8,
+               min_urls: int = 20) -> DataFrame:
     """Token combinations that foretell a blocked URL, from ``labelled`` (url, blocked).
 
     FP-growth mines the combinations; rules below the support or confidence are pruned, and so
-    are those that hold another rule's tokens. Returns (key, tokens, confidence), where ``key``
+    are those that hold another rule's tokens. A rule also needs ``min_urls`` blocked URLs, as in a
+    small table the support alone is reached by chance. Returns (key, tokens, confidence), where ``key``
     is the rule's rarest token, by which the rules are indexed. Null labels are left out.
     """
     items = url_tokens(F.col("url"))
     baskets = stored(labelled.where("blocked is not null").select(
         F.when(F.col("blocked"), F.array_append(items, F.lit(BLOCKED))).otherwise(items).alias("items")), "url-items")
     schema = "key string, tokens array<string>, confidence double"
-    if baskets.isEmpty():
+    n = baskets.count()
+    if n < min_urls or not n:
         return labelled.sparkSession.createDataFrame([], schema)
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    # half a URL less, as the share is multiplied by n again and rounded up
+    model = FPGrowth(itemsCol="items", minSupport=max(min_support, (min_urls - 0.5) / n), minConfidence=min_confidence).fit(baskets)
     rules = stored(model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED)))
                    .select(F.array_sort("antecedent").alias("tokens"), "confidence"), "url-rules")
     single = model.freqItemsets.where("size(items) = 1").select(F.col("items")[0].alias("key"), "freq")

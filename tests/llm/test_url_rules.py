@@ -36,6 +36,14 @@ def test_mined_rules_judge_the_rest(spark):
     assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow", 3: "allow"}
 
 
+def test_a_few_urls_make_no_rule(spark):
+    """Made-up hosts: one has 19 blocked URLs, one has 20."""
+    rows = [(f"http://{host}/{k}", True) for host, n in (("few", 19), ("many", 20)) for k in range(n)]
+    rows += [(f"http://other{k}/", False) for k in range(100)]
+    mined = mine_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    assert [r.tokens for r in mined.collect()] == [["host=many"]]
+
+
 def test_no_labels_and_no_pages(spark):
     mined = mine_rules(spark.createDataFrame([("http://a.b/", None)], "url string, blocked boolean"))
     assert mined.collect() == []
