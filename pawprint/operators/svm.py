@@ -15,10 +15,10 @@ How it runs on Spark
 * Training rows are packed once into binary blocks, which every pass reads.
 * Many experiments train together. Each Spark pass scores every training row
   against the weights of every experiment still running (a NumPy matrix
-  product inside ``mapInArrow``), and emits one partial gradient per
-  experiment per task. A grouped ``Summarizer.sum`` adds the partials with
-  map-side combining; the driver receives one vector per experiment and
-  updates the weights. Samples never reach the driver.
+  product inside ``mapInArrow``). Each task emits its partial gradients packed
+  in binary slices of a few experiments; these are shuffled by slice and added
+  on the executors. The driver receives one vector per experiment and updates
+  the weights. Samples never reach the driver.
 * The step size depends only on ``t``, so experiments that differ only in
   their iteration count share one trajectory and read snapshots from it.
 * A one-vs-one experiment (a, b) is the exact mirror of (b, a): labels flip,
@@ -36,8 +36,6 @@ from typing import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +48,8 @@ REG_PARAM = 0.01
 CONVERGENCE_TOL = 0.001
 #: Most experiments whose weights are broadcast together in one pass.
 MAX_MODELS_PER_PASS = 1024
+#: Experiments whose partial gradients are packed into one row, 1 MiB at 4,096 weights.
+MODELS_PER_SLICE = 32
 #: Rows of a batch multiplied at once inside a task.
 ROWS_PER_PRODUCT = 1024
 #: Blocks of packed training rows that a worker receives at once.
@@ -58,12 +58,18 @@ BLOCKS_PER_BATCH = 1
 
 @dataclass(frozen=True)
 class Experiment:
-    """A binary experiment: target class, other class or ``All``, threshold, iterations."""
+    """A binary experiment: target class, other class or ``All``, threshold, iterations.
+
+    With ``folds``, the training rows whose index leaves the remainder ``fold`` are set aside for
+    validation.
+    """
 
     class1: str
     class2: str = ALL_CLASSES
     n: int = DEFAULT_THRESHOLD
     iterations: int = DEFAULT_ITERATIONS
+    folds: int = 0
+    fold: int = 0
 
 
 @dataclass
@@ -83,6 +89,8 @@ class ModelBank:
     weights: np.ndarray
     intercept: np.ndarray
     threshold: np.ndarray  # NaN where the model answers with raw margins
+    folds: np.ndarray | None = None  # folds and the one set aside, for scores of the "fold" split
+    fold: np.ndarray | None = None
 
     @property
     def size(self) -> int:
@@ -154,16 +162,16 @@ def _blocks(names, codes, c1, relevant, rest_idx):
         yield rows, models, np.broadcast_to(sign, (len(rows), len(models)))
 
 
-def _list_array(rows: np.ndarray) -> pa.Array:
-    k, d = rows.shape
-    offsets = pa.array(np.arange(0, (k + 1) * d, d, dtype=np.int32))
-    return pa.ListArray.from_arrays(offsets, pa.array(rows.reshape(-1)))
+def _set_aside(idx: np.ndarray, folds: np.ndarray, fold: np.ndarray) -> np.ndarray:
+    """Whether each row belongs to the fold that each model leaves out (rows x models)."""
+    return (folds > 0)[None, :] & (idx[:, None] % np.maximum(folds, 1)[None, :] == fold[None, :])
 
 
 def _gradient_kernel(bc, dim: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = bc.value
         codes, c1, c2, rest, n, w = (state[k] for k in ("codes", "c1", "c2", "rest", "n", "w"))
+        folds, fold = state["folds"], state["fold"]
         relevant, rest_idx = _relevance(c1, c2, rest)
         k = len(c1)
         grad = np.zeros((k, dim))
@@ -176,22 +184,42 @@ def _gradient_kernel(bc, dim: int):
                 for rows, models, sign in _blocks(names, codes, c1, relevant, rest_idx):
                     xb = x[rows]
                     member = idx[rows][:, None] <= n[models][None, :]
+                    if folds.any():
+                        member &= ~_set_aside(idx[rows], folds[models], fold[models])
                     active = member & (sign * (xb @ w[models].T) < 1.0)
                     grad[models] += (active * sign).T @ xb
                     count[models] += member.sum(axis=0)
-        keep = np.nonzero(count)[0]
-        if len(keep):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keep.astype(np.int32)), pa.array(count[keep]), _list_array(grad[keep])],
-                names=["model", "n_rows", "grad"],
-            )
+        for start in range(0, k, MODELS_PER_SLICE):
+            part = slice(start, start + MODELS_PER_SLICE)
+            if count[part].any():
+                yield _slice_batch(start, count[part], grad[part])
     return run
 
 
+def _slice_batch(start: int, count: np.ndarray, grad: np.ndarray) -> pa.RecordBatch:
+    """Row counts and gradients of neighbouring experiments, from number ``start`` on, as one packed row."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array([start], pa.int32()), pa.array([count.tobytes()], pa.binary()), pa.array([grad.tobytes()], pa.binary())],
+        names=["start", "n_rows", "grad"])
+
+
+def _add_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the packed rows of equal slices."""
+    sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for start, n_rows, grad in zip(*batch.columns, strict=True):
+            parts = np.frombuffer(n_rows.as_buffer(), np.int64), np.frombuffer(grad.as_buffer(), np.float64)
+            total = sums.setdefault(start.as_py(), tuple(map(np.zeros_like, parts)))
+            for whole, part in zip(total, parts, strict=True):
+                whole += part
+    for start, total in sums.items():
+        yield _slice_batch(start, *total)
+
+
 def _bank_state(bank: ModelBank) -> dict:
     codes, c1, c2, rest = _encode(bank.class1, bank.class2)
     return {"codes": codes, "c1": c1, "c2": c2, "rest": rest, "n": np.asarray(bank.n, dtype=np.int64),
-            "w": bank.weights, "b": bank.intercept, "thr": bank.threshold}
+            "w": bank.weights, "b": bank.intercept, "thr": bank.threshold, "folds": bank.folds, "fold": bank.fold}
 
 
 def _predict(margins: np.ndarray, thr: np.ndarray) -> np.ndarray:
@@ -214,7 +242,10 @@ def _score_kernel(bc, dim: int, split: str):
                 names, idx, x = _batch_arrays(part, dim)
                 for rows, models, sign in _blocks(names, s["codes"], s["c1"], relevant, rest_idx):
                     below = idx[rows][:, None] <= s["n"][models][None, :]
-                    member = below if split == "train" else ~below
+                    if split == "fold":
+                        member = below & _set_aside(idx[rows], s["folds"][models], s["fold"][models])
+                    else:
+                        member = below if split == "train" else ~below
                     margins = x[rows] @ s["w"][models].T + s["b"][models][None, :]
                     label = (sign > 0).astype(np.float64)
                     pred = _predict(margins, s["thr"][models])
@@ -296,16 +327,15 @@ def _blocks_of_rows(rows: DataFrame, dim: int) -> DataFrame:
 
 def _sum_gradients(blocks: DataFrame, bc, k: int, dim: int) -> tuple[np.ndarray, np.ndarray]:
     """Run one gradient pass; the executors add the partial gradients of the tasks."""
-    partial = blocks.mapInArrow(_gradient_kernel(bc, dim), "model int, n_rows long, grad array<double>")
-    summed = partial.groupBy("model").agg(
-        F.sum("n_rows").alias("n_rows"),
-        vector_to_array(Summarizer.sum(array_to_vector("grad"))).alias("grad"),
-    ).toArrow()
+    packed = "start int, n_rows binary, grad binary"
+    slices = -(-k // MODELS_PER_SLICE)
+    summed = (blocks.mapInArrow(_gradient_kernel(bc, dim), packed).repartition(slices, "start")
+              .mapInArrow(_add_slices, packed).toArrow())
     grads, n_rows = np.zeros((k, dim)), np.zeros(k, dtype=np.int64)
-    models = summed["model"].to_numpy()
-    if len(models):
-        grads[models] = summed["grad"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
-        n_rows[models] = summed["n_rows"].to_numpy()
+    for start, count, grad in zip(*summed.columns, strict=True):
+        part = slice(start.as_py(), start.as_py() + MODELS_PER_SLICE)
+        n_rows[part] = np.frombuffer(count.as_buffer(), np.int64)
+        grads[part] = np.frombuffer(grad.as_buffer(), np.float64).reshape(-1, dim)
     return grads, n_rows
 
 
@@ -314,7 +344,7 @@ def _train_group(spark: SparkSession, blocks: DataFrame, trajectories: list[tupl
     """Run a group of trajectories to their largest iteration count."""
     k = len(trajectories)
     codes, c1, c2, rest = _encode([t[0] for t in trajectories], [t[1] for t in trajectories])
-    n = np.array([t[2] for t in trajectories], dtype=np.int64)
+    n, folds, fold = (np.array([t[k] for t in trajectories], dtype=np.int64) for k in (2, 3, 4))
     goal = np.array([max(snapshots[t]) for t in trajectories], dtype=np.int64)
     w = np.zeros((k, dim))
     running = np.ones(k, dtype=bool)
@@ -325,7 +355,8 @@ def _train_group(spark: SparkSession, blocks: DataFrame, trajectories: list[tupl
     while running.any():
         t += 1
         live = np.nonzero(running)[0]
-        state = {"codes": codes, "c1": c1[live], "c2": c2[live], "rest": rest[live], "n": n[live], "w": w[live]}
+        state = {"codes": codes, "c1": c1[live], "c2": c2[live], "rest": rest[live], "n": n[live], "w": w[live],
+                 "folds": folds[live], "fold": fold[live]}
         bc = spark.sparkContext.broadcast(state)
         try:
             grads, n_rows = _sum_gradients(blocks, bc, len(live), dim)
@@ -359,44 +390,57 @@ def _train_group(spark: SparkSession, blocks: DataFrame, trajectories: list[tupl
     return out
 
 
-def train_many(samples: DataFrame, experiments: Iterable[Experiment], dim: int = 4096) -> dict[Experiment, TrainedModel]:
-    """Train every distinct experiment; returns weights, last iteration and row count.
+def _trajectory(e: Experiment) -> tuple[tuple, float]:
+    """The shared training run of an experiment, and the sign of its weights there."""
+    mirrored = e.class2 != ALL_CLASSES and e.class2 < e.class1
+    pair = (e.class2, e.class1) if mirrored else (e.class1, e.class2)
+    return (*pair, e.n, e.folds, e.fold), -1.0 if mirrored else 1.0
+
+
+def train_groups(samples: DataFrame, experiments: Iterable[Experiment],
+                 dim: int = 4096) -> Iterator[dict[Experiment, TrainedModel]]:
+    """Train every distinct experiment, and yield the models of one bounded group after the other.
 
-    ``samples`` has ``class_name``, ``sample_index`` and ``features`` of length
-    ``dim``. Experiments with no training rows keep zero weights and report 0
+    ``samples`` has ``class_name``, ``sample_index`` and ``features`` of length ``dim``. A caller
+    that keeps no group beyond its turn needs driver memory for :data:`MAX_MODELS_PER_PASS` models,
+    however many it trains. Experiments with no training rows keep zero weights and report 0
     iterations.
     """
     spark = samples.sparkSession
-    wanted = list(dict.fromkeys(experiments))
-    if not wanted:
-        return {}
-    # One trajectory per (class1, class2, n); a one-vs-one pair trains one orientation.
-    snapshots: dict[tuple, set[int]] = {}
-    orient: dict[Experiment, tuple[tuple, float]] = {}
-    for e in wanted:
-        if e.class2 != ALL_CLASSES and e.class2 < e.class1:
-            traj, sign = (e.class2, e.class1, e.n), -1.0
-        else:
-            traj, sign = (e.class1, e.class2, e.n), 1.0
-        snapshots.setdefault(traj, set()).add(max(int(e.iterations), 0))
-        orient[e] = (traj, sign)
-    trajectories = sorted(snapshots)
+    # One trajectory per pair of classes, threshold and fold; its experiments differ in iterations and orientation.
+    members: dict[tuple, list[Experiment]] = {}
+    for e in dict.fromkeys(experiments):
+        members.setdefault(_trajectory(e)[0], []).append(e)
+    if not members:
+        return
+    groups, size = [[]], 0
+    for traj in sorted(members):
+        if groups[-1] and size + len(members[traj]) > MAX_MODELS_PER_PASS:
+            groups.append([])
+            size = 0
+        groups[-1].append(traj)
+        size += len(members[traj])
     with small_arrow_batches(spark):
-        blocks = materialize(_blocks_of_rows(_trajectory_rows(samples, trajectories), dim))
-    results: dict[tuple, dict[int, TrainedModel]] = {}
+        blocks = materialize(_blocks_of_rows(_trajectory_rows(samples, list(members)), dim))
     try:
-        with small_arrow_batches(spark, BLOCKS_PER_BATCH):
-            for start in range(0, len(trajectories), MAX_MODELS_PER_PASS):
-                group = trajectories[start:start + MAX_MODELS_PER_PASS]
-                results.update(_train_group(spark, blocks, group, dim, snapshots))
+        for group in groups:
+            snapshots = {traj: {max(int(e.iterations), 0) for e in members[traj]} for traj in group}
+            with small_arrow_batches(spark, BLOCKS_PER_BATCH):
+                results = _train_group(spark, blocks, group, dim, snapshots)
+            trained = {}
+            for traj in group:
+                for e in members[traj]:
+                    m = results[traj][max(int(e.iterations), 0)]
+                    weights = m.weights if _trajectory(e)[1] > 0 else -m.weights
+                    trained[e] = TrainedModel(weights, m.iterations_run, m.train_rows)
+            yield trained
     finally:
         release(blocks)
-    trained = {}
-    for e in wanted:
-        traj, sign = orient[e]
-        m = results[traj][max(int(e.iterations), 0)]
-        trained[e] = TrainedModel(sign * m.weights if sign < 0 else m.weights, m.iterations_run, m.train_rows)
-    return trained
+
+
+def train_many(samples: DataFrame, experiments: Iterable[Experiment], dim: int = 4096) -> dict[Experiment, TrainedModel]:
+    """Train every distinct experiment as :func:`train_groups` does, and keep all their models."""
+    return {e: model for group in train_groups(samples, experiments, dim) for e, model in group.items()}
 
 
 # --------------------------------------------------------------------------
