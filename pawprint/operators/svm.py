@@ -31,7 +31,7 @@ How it runs on Spark
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -462,14 +462,15 @@ def bank_from_rows(rows: Sequence, dim: int = 4096) -> ModelBank:
 def _groups(bank: ModelBank):
     for start in range(0, bank.size, MAX_MODELS_PER_PASS):
         stop = min(start + MAX_MODELS_PER_PASS, bank.size)
-        yield start, ModelBank(bank.class1[start:stop], bank.class2[start:stop], bank.n[start:stop],
-                               bank.weights[start:stop], bank.intercept[start:stop], bank.threshold[start:stop])
+        parts = {f.name: getattr(bank, f.name) for f in fields(bank)}
+        yield start, ModelBank(**{name: part if part is None else part[start:stop] for name, part in parts.items()})
 
 
 def score_counts(samples: DataFrame, bank: ModelBank, split: str = "test", dim: int = 4096) -> DataFrame:
     """Per model: selected rows, wrong predictions, target-class rows and errors, hinge sum.
 
-    ``split`` is ``"test"`` (index above the threshold) or ``"train"``. Each
+    ``split`` is ``"test"`` (index above the threshold), ``"train"``, or ``"fold"`` for the training
+    rows of the fold that each model leaves out. Each
     task adds its rows into one small vector of counts per model; a grouped sum
     combines the tasks. Returns columns model, rows, wrong, target_rows,
     target_wrong, hinge_sum and other_rows (rows of the opposite split);

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Iterator
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from pawprint.functions.timestamps import utc_hour, utc_stamp
 from pawprint.functions.vectors import squared_norm
 from pawprint.session import has_files, materialize, release, small_arrow_batches
 from pawprint.sources import run_files as rf
-from pawprint.sources.model_store import CONFIG, LATEST_MODELS_SQL, USABLE_DIM, model_key, usable
+from pawprint.sources.model_store import CONFIG, LATEST_MODELS_SQL, USABLE_DIM, model_groups, model_key, usable
 from pawprint.sources.requests import REQUEST_CTES_SQL
 
 #: Half the L2 penalty of training: the objective's weight term is 0.005 * |w|^2.
@@ -108,18 +106,6 @@ def pending_configs(valid_requests: DataFrame, models: DataFrame) -> DataFrame:
 # Scoring stored models
 # --------------------------------------------------------------------------
 
-def _model_groups(models: DataFrame) -> Iterator[list]:
-    """Usable models streamed to the driver in bounded groups."""
-    group = []
-    for r in usable(models).select(*CONFIG, "weights", "intercept", "threshold").toLocalIterator():
-        group.append(r)
-        if len(group) == MODELS_PER_GROUP:
-            yield group
-            group = []
-    if group:
-        yield group
-
-
 def _bank(group: list) -> svm.ModelBank:
     return svm.bank_from_rows([{"class1": r["class1"], "class2": r["class2"], "n": r["nb_training_data"],
                                 "weights": r["weights"], "intercept": r["intercept"],
@@ -150,7 +136,7 @@ def score_stored_models(models: DataFrame, samples: DataFrame) -> DataFrame:
     rows = materialize(samples.select("class_name", "sample_index", "features"))
     results = []
     try:
-        for group in _model_groups(models):
+        for group in model_groups(models, MODELS_PER_GROUP):
             with small_arrow_batches(spark):
                 counts = {r["model"]: r for r in svm.score_counts(rows, _bank(group), "test", USABLE_DIM).collect()}
             for i, m in enumerate(group):
@@ -176,7 +162,7 @@ def hinge_objective(models: DataFrame, samples: DataFrame) -> DataFrame:
     rows = materialize(samples.select("class_name", "sample_index", "features"))
     results = []
     try:
-        for group in _model_groups(models):
+        for group in model_groups(models, MODELS_PER_GROUP):
             with small_arrow_batches(spark):
                 counts = {r["model"]: r for r in svm.score_counts(rows, _bank(group), "train", USABLE_DIM).collect()}
             for i, m in enumerate(group):
@@ -197,7 +183,7 @@ def margin_quantiles(models: DataFrame, samples: DataFrame, accuracy: int = 1000
     """Approximate 1st, 50th and 99th percentile of each usable model's test margins."""
     spark = samples.sparkSession
     parts = []
-    for group in _model_groups(models):
+    for group in model_groups(models, MODELS_PER_GROUP):
         meta = spark.createDataFrame([(i,) + tuple(m[c] for c in CONFIG) for i, m in enumerate(group)],
                                      "model int, class1 string, class2 string, nb_training_data int, "
                                      "iteration_model int")
@@ -221,7 +207,7 @@ def model_agreement(models: DataFrame, samples: DataFrame) -> DataFrame:
     """How often models of one experiment, trained for different iteration counts, agree on test rows."""
     spark = samples.sparkSession
     hard = models.where(F.col("threshold").isNotNull())
-    group_rows = [m for g in _model_groups(hard) for m in g]
+    group_rows = [m for g in model_groups(hard, MODELS_PER_GROUP) for m in g]
     by_experiment: dict = {}
     for i, m in enumerate(group_rows):
         by_experiment.setdefault((m["class1"], m["class2"], m["nb_training_data"]), []).append(i)

@@ -119,6 +119,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write a job's result under a fresh :func:`work_dir` and read it back, so that it is computed once."""
+    spark = df.sparkSession
+    path = work_dir(spark, job)
+    with small_arrow_batches(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme so a local folder can be listed with ``os``."""
     if uri.startswith("file:"):
@@ -151,6 +160,21 @@ def has_files(spark: SparkSession, uri: str) -> bool:
     return False
 
 
+def child_folders(spark: SparkSession, uri: str) -> list[str]:
+    """The folders directly inside a folder, sorted; none where it doesn't exist."""
+    if not path_exists(spark, uri):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(status.getPath().toString() for status in found if status.isDirectory())
+
+
+def create_file(spark: SparkSession, uri: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False).close()
+
+
 @contextlib.contextmanager
 def small_arrow_batches(spark: SparkSession, rows: int = ARROW_BATCH_ROWS):
     """Cap the rows per Arrow batch for the actions run inside the block.

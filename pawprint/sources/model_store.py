@@ -9,11 +9,15 @@ forced retrain replaces the model) or the first (save-if-absent semantics).
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawprint.functions.vectors import l2_norm, nonzero_count, vector_sum
-from pawprint.session import has_files
+from pawprint.session import child_folders, create_file, has_files, path_exists
 
 CONFIG = ("class1", "class2", "nb_training_data", "iteration_model")
 MODEL_COLUMNS = ("model_key", "weights", "intercept", "threshold", "saved_at")
@@ -65,6 +69,18 @@ def usable(models: DataFrame, dim: int = USABLE_DIM) -> DataFrame:
     return models.where(F.size("weights") == dim)
 
 
+def model_groups(models: DataFrame, size: int, dim: int = USABLE_DIM) -> Iterator[list]:
+    """Usable models (configuration, weights, intercept, threshold, saved_at) on the driver, ``size`` at a time."""
+    group = []
+    for row in usable(models, dim).select(*CONFIG, "weights", "intercept", "threshold", "saved_at").toLocalIterator():
+        group.append(row)
+        if len(group) == size:
+            yield group
+            group = []
+    if group:
+        yield group
+
+
 def model_weight_summary(models: DataFrame) -> DataFrame:
     """Per configuration: weight count, norm, non-zeros, extremes and sum."""
     return models.select(
@@ -98,16 +114,22 @@ def top_weight_dimensions(models: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+#: Marks a version of a store whose models are all there.
+COMPLETE = "_COMPLETE"
+
+
 class ModelStore:
     """An append-only model store: a read-only base table plus saved models.
 
     ``base`` is the existing store table (may be None); new saves are appended
-    as Parquet under ``path``. Reading unions both.
+    as Parquet under ``path``. Models that belong together are saved as a
+    :meth:`version`, which readers see as a whole or not at all. Reading unions
+    everything.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.base = base
 
     def read(self) -> DataFrame:
@@ -115,8 +137,10 @@ class ModelStore:
         if self.base is not None:
             parts.append(self.base.select(*[F.col(c) for c in
                                             ("model_key",) + CONFIG + MODEL_COLUMNS[1:]]))
-        if has_files(self.spark, self.path):
-            parts.append(self.spark.read.schema(STORE_SCHEMA).parquet(self.path))
+        saved = [self.path] if has_files(self.spark, self.path) else []
+        saved += [v for v in child_folders(self.spark, f"{self.path}-versions")
+                  if path_exists(self.spark, f"{v}/{COMPLETE}") and has_files(self.spark, v)]
+        parts += [self.spark.read.schema(STORE_SCHEMA).parquet(folder) for folder in saved]
         if not parts:
             return self.spark.createDataFrame([], STORE_SCHEMA)
         out = parts[0]
@@ -133,21 +157,29 @@ class ModelStore:
         return (self.read().groupBy(*CONFIG).agg(F.max_by(F.size("weights"), stamp).alias("_n"))
                 .where(F.col("_n") == dim).select(*CONFIG))
 
-    def save(self, models: DataFrame) -> None:
-        """Append models with class1, class2, nb_training_data, iteration_model,
-        weights, intercept and threshold; the key and save time are added."""
+    @contextmanager
+    def version(self) -> Iterator[str]:
+        """A folder for saves that replace older models together, when the block ends without an error.
+
+        Until then, and after a stop inside the block, readers find the store as it was.
+        """
+        folder = f"{self.path}-versions/{uuid.uuid4().hex}"
+        yield folder
+        create_file(self.spark, f"{folder}/{COMPLETE}")
+
+    def save(self, models: DataFrame, folder: str | None = None) -> None:
+        """Append models with class1, class2, nb_training_data, iteration_model, weights, intercept and threshold.
+
+        The key is added, and the save time where ``models`` has no saved_at. ``folder`` is that
+        of a :meth:`version`.
+        """
+        saved_at = F.col("saved_at") if "saved_at" in models.columns else F.current_timestamp()
         out = models.select(
             model_key(F.col("class1"), F.col("class2"), F.col("nb_training_data"),
                       F.col("iteration_model")).alias("model_key"),
-            *CONFIG, "weights", "intercept", "threshold",
-            F.current_timestamp().alias("saved_at"),
+            *CONFIG, "weights", "intercept", "threshold", saved_at.alias("saved_at"),
         )
-        out.write.mode("append").parquet(self.path)
-
-    def save_if_absent(self, models: DataFrame) -> None:
-        """Append only configurations the store does not hold yet."""
-        missing = models.join(self.read().select(*CONFIG).distinct(), list(CONFIG), "left_anti")
-        self.save(missing)
+        out.write.mode("append").parquet(folder or self.path)
 
 
 # --------------------------------------------------------------------------
