@@ -17,7 +17,7 @@ from pawprint.operators import photos as photo_ops
 from pawprint.operators import runs as run_ops
 from pawprint.operators import samples as sample_ops
 from pawprint.plans import experiments as exp
-from pawprint.plans import extraction, ingest, report
+from pawprint.plans import extraction, ingest, recognition, report, tuning, upkeep
 from pawprint.session import work_dir
 from pawprint.sources import feature_lines as fl
 from pawprint.sources import model_store as ms
@@ -88,6 +88,10 @@ def _store(spark: SparkSession, root: str, job: str) -> ms.ModelStore:
     return ms.ModelStore(spark, work_dir(spark, job) + "/models", read_table(spark, root, "svm_models"))
 
 
+def _network(spark: SparkSession, root: str):
+    return photo_ops.stored_network(read_table(spark, root, "network_files"))
+
+
 # --------------------------------------------------------------------------
 # Feature lines and samples
 # --------------------------------------------------------------------------
@@ -345,6 +349,44 @@ def one_vs_one_all_pairs(spark: SparkSession, root: str) -> DataFrame:
     return exp.one_vs_one_all_pairs(samples_of(spark, root))
 
 
+def train_many_configs(spark: SparkSession, root: str) -> DataFrame:
+    """Train and score every configuration that a runnable request asks for, without stored models."""
+    configs = rq.runnable(normalized_requests(spark, root)).select(*ms.CONFIG).distinct()
+    return exp.train_many_configs(samples_of(spark, root), map(tuple, configs.toLocalIterator()))
+
+
+def recognise_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class that each held-out sample shows, by the one-vs-rest models of all classes."""
+    return recognition.recognise_classes(samples_of(spark, root))
+
+
+def suspect_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Samples that look more like another class than like their own."""
+    return recognition.suspect_labels(samples_of(spark, root))
+
+
+def tune_iterations(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated iteration count for the largest class against all others."""
+    s = samples_of(spark, root)
+    return tuning.tune_iterations(s, largest_class(s), iterations=SWEEP_ITERATIONS)
+
+
+def sweep_shared_vs_serial(spark: SparkSession, root: str) -> DataFrame:
+    """The default sweep's cells trained together and alone, compared."""
+    s = samples_of(spark, root)
+    return tuning.shared_and_separate_sweeps(s, largest_class(s), "All", SWEEP_THRESHOLDS, SWEEP_ITERATIONS)
+
+
+def recalibrate_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """A better decision threshold for every stored model, and its effect on test rows."""
+    return tuning.recalibrate_thresholds(models_of(spark, root), samples_of(spark, root))
+
+
+def retrain_stale_models(spark: SparkSession, root: str) -> DataFrame:
+    """Retrain the stored models whose training samples were written after them."""
+    return upkeep.retrain_stale_models(_store(spark, root, "retrain_stale_models"), samples_of(spark, root))
+
+
 # --------------------------------------------------------------------------
 # Run files and reports
 # --------------------------------------------------------------------------
@@ -444,15 +486,21 @@ def normalize_photos(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embed_photos(spark: SparkSession, root: str) -> DataFrame:
-    """Usable photos embedded to 4,096 values by the stand-in network."""
+    """Usable photos embedded to 4,096 values by the newest stored network."""
     return photo_ops.embed_photos(read_table(spark, root, "image_files", parallelism(spark)),
-                                  photo_ops.StandInNetwork)
+                                  _network(spark, root))
 
 
 def extract_features(spark: SparkSession, root: str) -> DataFrame:
     """Whole extraction: decode, resize, normalise, embed and write feature rows."""
     return extraction.extract_features(read_table(spark, root, "image_files", parallelism(spark)),
-                                       work_dir(spark, "extract_features"), photo_ops.StandInNetwork)
+                                       work_dir(spark, "extract_features"), _network(spark, root))
+
+
+def extract_uploaded_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Uploaded photos of any format embedded by the newest stored network, also written as feature lines."""
+    return extraction.extract_uploaded_photos(read_table(spark, root, "photo_uploads", parallelism(spark)),
+                                              work_dir(spark, "extract_uploaded_photos"), _network(spark, root))
 
 
 def photo_quality_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -512,4 +560,4 @@ def hourly_run_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_extract_features(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows appended by a stream that embeds photos as they land."""
     return streams.stream_extract_features(_stream_of(spark, root, "image_files"),
-                                           work_dir(spark, "stream_extract_features"), photo_ops.StandInNetwork)
+                                           work_dir(spark, "stream_extract_features"), _network(spark, root))

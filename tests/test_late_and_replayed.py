@@ -6,12 +6,12 @@ import shutil
 import numpy as np
 from pyspark.sql import functions as F
 
-from pawprint.operators.photos import StandInNetwork
 from pawprint.functions.timestamps import parse_utc, utc_date, utc_stamp
 from pawprint.plans.report import late_run_files
 from pawprint.sources.run_files import scan_run_files
 from pawprint.streaming import jobs as streams
 from tests.test_photos import make_png
+from tests.stand_in_network import StandInNetwork
 
 
 def _time(text):

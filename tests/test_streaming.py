@@ -1,13 +1,13 @@
 import os
 import random
 
-from pawprint.operators.photos import StandInNetwork
 from pawprint.operators.runs import dedupe_runs, hourly_counts
 from pawprint.operators.samples import latest_samples
 from pawprint.sources.feature_lines import parse_feature_lines
 from pawprint.sources.run_files import scan_run_files
 from pawprint.streaming import jobs as streams
 from pawprint.tables import read_table
+from tests.stand_in_network import StandInNetwork
 
 
 def _land(df, folder, pieces, seed):
