@@ -98,7 +98,7 @@ class Best:
 
     def _take(self, rows: np.ndarray, tree: BallTree, leaf: slice) -> None:
         ids = tree.ids[leaf]
-        scores = (self.queries[rows] @ tree.vectors[leaf].T).astype(np.int64)
+        scores = products(self.queries[rows], tree.vectors[leaf])
         scores[ids == self.ids[rows][:, None]] = NONE
         better = (scores >= self.kth[rows][:, None]).any(1)
         rows, scores = rows[better], scores[better]
@@ -110,6 +110,17 @@ class Best:
         self.kth[rows] = np.maximum(self.kth[rows], np.where(last == NONE, -np.inf, last))
 
 
+def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers held in doubles, exact; those beyond a long end at its bounds."""
+    scores = queries @ vectors.T
+    if np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1] < 2.0 ** 53:
+        return scores.astype(np.int64)
+    # Sums of longs are right modulo 2^64, whatever overflows on the way.
+    exact = queries.astype(np.int64) @ vectors.astype(np.int64).T
+    most = np.iinfo(np.int64).max - 1
+    return np.where(np.abs(scores) < 2.0 ** 63 - 2.0 ** 12, exact, np.where(scores > 0, most, -most))
+
+
 def _numbers(column: pa.Array, dim: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
 
@@ -117,19 +128,19 @@ def _numbers(column: pa.Array, dim: int) -> np.ndarray:
 def whole_numbers(vector: Column) -> Column:
     """256 times each component, rounded down; null if the vector has a null or non-finite component.
 
-    Components are kept within 2^23 on either side, so that scores of up to 128 components are exact.
+    Components are kept within 2^62 on either side, so that they fit a long.
     """
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.when(~bad, F.transform(vector, lambda x: F.greatest(F.lit(-2.0 ** 23), F.least(
-        F.lit(2.0 ** 23), F.floor(x.cast("double") * 256).cast("double")))))
+    return F.when(~bad, F.transform(vector, lambda x: F.floor(F.greatest(F.lit(-2.0 ** 62), F.least(
+        F.lit(2.0 ** 62), x.cast("double") * 256))).cast("double")))
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """For each query the ``k`` other vectors with the highest inner product: (query_id, rank, vec_id, score).
 
     Both tables have (vec_id, vector) with whole numbers as doubles. A query meets vectors of its
-    own length only, and never the one with its own id. Ties go to the smaller id. Null ids and
-    null or empty vectors take no part.
+    own length only, and never one with its own id. Ties go to the smaller id. Null ids and null or
+    empty vectors take no part. Rows that repeat an id are vectors and queries of their own.
     """
     usable = "vec_id is not null and vector is not null and size(vector) > 0"
     spark, results = vectors.sparkSession, None
@@ -144,10 +155,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
             ids = own["vec_id"].to_numpy()
             points = _numbers(own["vector"].combine_chunks(), dim)
             first = _searched(trees, ids, points, np.full(len(ids), -np.inf), k, leaves=1)
-            known = first.where("rank = " + str(k)).select("query_id", "score").toArrow()
+            known = first.where("rank = " + str(k)).select("query", "score").toArrow()
             kth = np.full(len(ids), -np.inf)
-            kth[np.searchsorted(ids, known["query_id"].to_numpy())] = known["score"].to_numpy()
-            found = _searched(trees, ids, points, kth, k)
+            kth[known["query"].to_numpy()] = known["score"].to_numpy()
+            found = _searched(trees, ids, points, kth, k).drop("query")
             results = found if results is None else results.unionByName(found)
     return results if results is not None else spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
@@ -162,7 +173,7 @@ def _trees(vectors: DataFrame, dim: int) -> DataFrame:
             tree = BallTree.build(np.concatenate(ids), np.concatenate(points))
             balls = [np.column_stack([c, r]) for c, r in tree.levels]
             return pa.RecordBatch.from_pydict({
-                "ids": [tree.ids.tobytes()], "vectors": [tree.vectors.astype(np.int32).tobytes()],
+                "ids": [tree.ids.tobytes()], "vectors": [tree.vectors.astype(np.int64 if np.abs(tree.vectors).max() >= 2 ** 31 else np.int32).tobytes()],
                 "edges": [tree.edges.astype(np.int64).tobytes()], "balls": [[b.tobytes() for b in balls]]})
 
         for batch in batches:
@@ -189,16 +200,18 @@ def _searched(trees: DataFrame, ids: np.ndarray, points: np.ndarray, kth: np.nda
         for batch in batches:
             for row in batch.to_pylist():
                 balls = [np.frombuffer(b).reshape(-1, dim + 1) for b in row["balls"]]
+                wide = len(row["vectors"]) == dim * len(row["ids"])
+                vectors = np.frombuffer(row["vectors"], np.int64 if wide else np.int32).reshape(-1, dim)
                 best.search(BallTree(
-                    np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"], np.int32).reshape(-1, dim).astype(float),
+                    np.frombuffer(row["ids"], np.int64), vectors.astype(float),
                     np.frombuffer(row["edges"], np.int64), [(b[:, :-1], b[:, -1]) for b in balls]), leaves)
         query, place = np.nonzero(best.scores != NONE)
-        yield pa.RecordBatch.from_pydict({"query_id": best.ids[query], "vec_id": best.found[query, place],
+        yield pa.RecordBatch.from_pydict({"query": query, "query_id": best.ids[query], "vec_id": best.found[query, place],
                                           "score": best.scores[query, place]})
 
-    found = trees.mapInArrow(search, "query_id long, vec_id long, score long")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = trees.mapInArrow(search, "query long, query_id long, vec_id long, score long")
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", place).where(F.col("rank") <= k).select("query", "query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

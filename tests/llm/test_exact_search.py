@@ -33,3 +33,16 @@ def test_odd_vectors_take_no_part(spark):
     assert table.where("vec_id = 1").first().vector == [128.0, -1.0]
     assert {(r.query_id, r.vec_id) for r in top_inner_products(table, table).collect()} == {(1, 7), (7, 1)}
     assert top_inner_products(table.limit(0), table.limit(0)).collect() == []
+
+
+def test_large_components_and_repeated_ids(spark):
+    big = [(1, [1.0, 0.0]), (2, [40000.0, 0.0]), (3, [50000.0, 0.25]), (4, [3.0e12, 1.0]), (5, [1e300, 0.0]), (6, [-1e300, 0.0])]
+    table = spark.createDataFrame(big, "vec_id long, x array<double>").select("vec_id", whole_numbers(F.col("x")).alias("vector"))
+    found = {(r.query_id, r.vec_id): r.score for r in top_inner_products(table, table).collect()}
+    assert (found[1, 2], found[1, 3], found[1, 4]) == (2621440000, 3276800000, 256 * 256 * 3 * 10 ** 12)
+    # The inner product, about 9.8e21, is beyond a long.
+    assert found[3, 4] == 2 ** 63 - 2
+    assert found[5, 6] == -(2 ** 63 - 2)
+    twice = spark.createDataFrame([(0, [1.0, 0.0]), (0, [0.0, 1.0]), (7, [5.0, 1.0]), (8, [1.0, 4.0])], "vec_id long, vector array<double>")
+    answers = sorted(map(tuple, top_inner_products(twice, twice.where("vec_id = 0"), 1).collect()))
+    assert answers == [(0, 1, 7, 5), (0, 1, 8, 4)]
