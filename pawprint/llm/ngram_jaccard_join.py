@@ -48,9 +48,12 @@ def _stored_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield k, np.frombuffer(grams.as_py(), np.uint64)
 
 
-def _dealt(rows: DataFrame, sets: Callable, fragments: int) -> DataFrame:
+def _dealt(rows: DataFrame, sets: Callable, fragments: int, sizes: bool = False) -> DataFrame:
     """Deal the n-grams of all rows to the fragments of the global order, packed: one row for
-    each fragment and Arrow batch, with the owner's id and 32 further bits of each n-gram."""
+    each fragment and Arrow batch, with the owner's id and 32 further bits of each n-gram.
+
+    With ``sizes``, a row with a negative fragment per batch holds the sizes of its sets instead.
+    """
     width = (1 << 32) // fragments + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,12 +63,17 @@ def _dealt(rows: DataFrame, sets: Callable, fragments: int) -> DataFrame:
             for k, found in sets(batch):
                 owners.append(np.full(len(found), ids[k]))
                 grams.append(found)
+            source = (TaskContext.get().partitionId() << 32) + number
+            if sizes and len(ids):
+                found = np.array([len(x) for x in grams[1:]], np.uint32)
+                yield pa.RecordBatch.from_pydict({
+                    "fragment": pa.array([-1 - source % fragments]), "source": pa.array([source]),
+                    "ids": packed(ids, [0, len(ids)]), "grams": packed(found, [0, len(ids)])})
             owners, grams = np.concatenate(owners), np.concatenate(grams)
             part = (grams >> np.uint64(32)).astype(np.int64) // width
             order = np.argsort(part.astype(np.uint16) if fragments <= 1 << 16 else part, kind="stable")
             part, owners, grams = part[order], owners[order], grams[order].astype(np.uint32)
             edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else np.zeros(1, np.int64)
-            source = (TaskContext.get().partitionId() << 32) + number
             yield pa.RecordBatch.from_pydict({
                 "fragment": pa.array(part[edges[:-1]], pa.int64()),
                 "source": pa.array([source] * (len(edges) - 1), pa.int64()),
@@ -83,29 +91,33 @@ def _shared_counts(texts: DataFrame, size: int, fragments: int) -> DataFrame:
 
     def count(group: pa.Table) -> pa.Table:
         (ids, rows), (grams, _) = unpacked(group["ids"], np.int64), unpacked(group["grams"], np.uint32)
+        if group["fragment"][0].as_py() < 0:
+            return pa.table({"source": group["source"], "ids": group["ids"], "n": packed(grams.astype(np.int32), rows),
+                             "shared": packed(np.zeros(len(ids), np.int32), rows)})
         order = np.lexsort((ids, grams))
         same = grams[order[1:]] == grams[order[:-1]]
-        shared, distinct = np.zeros(len(grams), np.int32), np.ones(len(grams), np.int32)
+        shared = np.zeros(len(grams), np.int32)
         shared[order[1:]] = same
         shared[order[:-1]] |= same
-        distinct[order[1:]] = ~(same & (ids[order[1:]] == ids[order[:-1]]))
         begins = np.r_[True, ids[1:] != ids[:-1]]
         begins[rows[:-1]] = True
         starts = np.flatnonzero(begins)
         edges = np.searchsorted(starts, rows)
         return pa.table({"source": group["source"], "ids": packed(ids[starts], edges),
-                         "n": packed(np.add.reduceat(distinct, starts, dtype=np.int32), edges),
+                         "n": packed(np.zeros(len(starts), np.int32), edges),
                          "shared": packed(np.add.reduceat(shared, starts, dtype=np.int32), edges)})
 
     def total(group: pa.Table) -> pa.Table:
         ids, place = np.unique(unpacked(group["ids"], np.int64)[0], return_inverse=True)
-        n, shared = (np.bincount(place, unpacked(group[c], np.int32)[0]).astype(np.int64) for c in ("n", "shared"))
+        n = np.zeros(len(ids), np.int64)
+        np.maximum.at(n, place, unpacked(group["n"], np.int32)[0])
+        shared = np.bincount(place, unpacked(group["shared"], np.int32)[0]).astype(np.int64)
         return pa.table({"id": ids, "n": n, "shared": shared})
 
-    return (_dealt(texts, lambda batch: _sets_of_texts(batch, size), fragments)
+    return (_dealt(texts, lambda batch: _sets_of_texts(batch, size), fragments, sizes=True)
             .groupBy("fragment").applyInArrow(count, "source long, ids binary, n binary, shared binary")
             .groupBy("source").applyInArrow(total, "id long, n long, shared long")
-            .groupBy("id").agg(F.sum("n").alias("n"), F.sum("shared").alias("shared")))
+            .groupBy("id").agg(F.max("n").alias("n"), F.sum("shared").alias("shared")))
 
 
 def _gram_sets(texts: DataFrame, size: int) -> DataFrame:
@@ -288,8 +300,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
 
     Words are parted by ASCII white space and compared with A-Z in lower case. A text of fewer
     than ``size`` words is one n-gram; a null or blank text has none and links with nothing.
-    Ids are integers. Rows that repeat an id count as one text: n_shingles covers all of them,
-    links are those of the greatest text. Rows with a null id are left out.
+    Ids are integers. Rows that repeat an id count as one text: n_shingles is that of the largest
+    set, links are those of the greatest text. Rows with a null id are left out.
 
     Returns one row per id: the id, n_shingles (size of the set) and component_id (the smallest
     id reachable over links, its own where it has none).
@@ -298,11 +310,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
                                                          F.col(text_col).alias("text"))
     length = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = -(-length // FRAGMENT_BYTES) or 1
-    can_link = F.col("shared") * 100 >= F.col("n") * percent
     counts = stored(_shared_counts(texts, size, fragments), "ngram-counts")
-    can_link = counts.where(F.col("shared") * 100 >= F.col("n") * percent)
+    can_link = counts.where((F.col("n") > 0) & (F.col("shared") * 100 >= F.col("n") * percent))
 
-    able = texts.join(can_link.select("id"), "id", "left_semi").groupBy("id").agg(F.max("text").alias("text"))
+    # The ids grow with the corpus, so they are never broadcast.
+    able = texts.join(can_link.select("id").hint("merge"), "id", "left_semi").groupBy("id").agg(F.max("text").alias("text"))
     sets = stored(_gram_sets(able, size), "ngram-sets")
     digests = sets.select("id", F.sha2("grams", 256).alias("digest"))
     copies = stored(digests.join(digests.groupBy("digest").agg(F.min("id").alias("first")), "digest")

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pawprint.llm.packing import packed, unpacked
 from pawprint.llm.storage import stored, text_batches
@@ -26,6 +27,8 @@ from pawprint.tables import read_table
 WORD_SLOTS = 1 << 13
 RANK = 8
 BINS = 12
+#: Texts that score less are rejected.
+THRESHOLD = 0.3
 #: Labelled texts that the machine is fitted on at most; a hash of the id picks them.
 TRAINING_ROWS = 20_000
 #: Training steps and the texts that each takes.
@@ -142,7 +145,8 @@ def train(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ()) ->
     """
     picked = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
-    rows = docs.join(picked, "doc_id").select("text", "quality", _numbers(metadata).alias("metadata"), "doc_id")
+    # At most TRAINING_ROWS labels.
+    rows = docs.join(F.broadcast(picked), "doc_id").select("text", "quality", _numbers(metadata).alias("metadata"), "doc_id")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,12 +182,14 @@ def _metadata(batch: pa.RecordBatch) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(batch), -1)
 
 
-def score(docs: DataFrame, machine: FactorisationMachine, metadata: tuple[str, ...] = ()) -> DataFrame:
-    """(doc_id, score) for every row: the probability, 0 to 1, that the text is of good quality.
+def score(docs: DataFrame, machine: FactorisationMachine, metadata: tuple[str, ...] = (),
+          keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and a score for every row: the probability, 0 to 1, that the text is of good quality.
 
     Null and empty texts are scored like any other, by their statistics; missing metadata
-    counts as a value of its own.
+    counts as a value of its own. A column of ``keep`` that is named like the score gives way to it.
     """
+    kept = F.struct(*keep).alias("kept")
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,12 +199,14 @@ def score(docs: DataFrame, machine: FactorisationMachine, metadata: tuple[str, .
             for slots, values, at, table in features(batch.column("text")):
                 last = first + len(table)
                 margins, _, _ = machine.margins(*machine.binned(slots, values, at, np.column_stack([table, extra[first:last]])))
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(first, len(table)),
+                yield pa.RecordBatch.from_pydict({"kept": batch.column("kept").slice(first, len(table)),
                                                   "score": pa.array(_probability(margins).astype(float))})
                 first = last
 
-    return stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _numbers(metadata).alias("metadata"))
-                  .mapInArrow(apply, "doc_id long, score double"), "quality")
+    rows = docs.select(kept, "text", _numbers(metadata).alias("metadata"))
+    schema = T.StructType([rows.schema["kept"], T.StructField("score", T.DoubleType())])
+    return stored(rows.mapInArrow(apply, schema).select(*[F.col("kept")[c].alias(c) for c in keep if c != "score"], "score"),
+                  "quality")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -211,9 +219,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_of(read_table(spark, folder, "documents"), spark, folder)
 
 
+def machine_of(spark: SparkSession, folder: str) -> FactorisationMachine:
+    """A machine fitted to the labels of the table folder, but for the held-out ones."""
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    return train(read_table(spark, folder, "documents"), labels, ("n_chars",))
+
+
 def quality_of(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of ``docs`` by a machine fitted to the labels of the table folder."""
-    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
-    machine = train(read_table(spark, folder, "documents"), labels, ("n_chars",))
-    return score(docs, machine, ("n_chars",)).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return score(docs, machine_of(spark, folder), ("n_chars",)).select(
+        F.col("doc_id").cast("long").alias("doc_id"), held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -65,3 +65,9 @@ def test_empty_table_repeated_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "z")],
                                  "doc_id long, text string")
     assert set(map(tuple, near_duplicate_groups(docs).collect())) == {(1, 2, 1), (2, 1, 2)}
+
+
+def test_sets_of_very_long_texts_are_counted_exactly(spark):
+    # So many n-grams that some share 32 bits of their hashes.
+    docs = spark.createDataFrame([(1, " ".join(map(str, range(300_004)))), (2, "a b")], "doc_id long, text string")
+    assert set(map(tuple, near_duplicate_groups(docs).collect())) == {(1, 300_000, 1), (2, 1, 2)}
