@@ -2,40 +2,51 @@
 
 Each stage takes (spark, docs, folder): the documents that the stage before kept, and the
 folder of the tables ``documents``, ``labels`` and ``benchmark``. All but the last return
-documents with their columns. A document without an id is never filtered out.
+documents with their columns. Documents are judged row by row, also where ids are missing or
+repeat: stages that look at many documents number the rows first and find them by that number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawprint.llm.ngram_jaccard_join import near_duplicate_groups
 from pawprint.llm.phrase_index import contamination
-from pawprint.llm.quality_classifier import quality_of
+from pawprint.llm.quality_classifier import THRESHOLD, machine_of, score
 from pawprint.llm.source_mixing import mix
 from pawprint.llm.storage import stored
 from pawprint.llm.token_records import write_documents
 from pawprint.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` but those whose numbers ``rejected`` returns, given (doc_id, text) with numbers as ids."""
+    row = "row_number"
+    while row in docs.columns:
+        row += "_"
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    found = rejected(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row))
+    # The numbers grow with the corpus, so they are never broadcast.
+    return rows.join(found.hint("merge"), row, "left_anti").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return _without(docs, quality_of(docs, spark, folder).where("predicted = 0"))
+    scored = score(docs.withColumn("kept_row", F.struct(*docs.columns)), machine_of(spark, folder), ("n_chars",), ("kept_row",))
+    return scored.where(F.col("score") >= THRESHOLD).select("kept_row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicate_groups(docs, size=5, percent=80).where("doc_id <> component_id"))
+    """Keep the first document of each group of near duplicates."""
+    return _without(docs, lambda rows: near_duplicate_groups(rows, size=5, percent=80).where("doc_id <> component_id"))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold ten neighbouring words, or a whole short item, of a benchmark."""
-    return _without(docs, contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated"))
+    return _without(docs, lambda rows: contamination(rows, read_table(spark, folder, "benchmark")).where("contaminated"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
