@@ -69,10 +69,10 @@ def usable(models: DataFrame, dim: int = USABLE_DIM) -> DataFrame:
     return models.where(F.size("weights") == dim)
 
 
-def model_groups(models: DataFrame, size: int, dim: int = USABLE_DIM) -> Iterator[list]:
-    """Usable models (configuration, weights, intercept, threshold, saved_at) on the driver, ``size`` at a time."""
+def model_groups(models: DataFrame, size: int, dim: int = USABLE_DIM, more: tuple[str, ...] = ()) -> Iterator[list]:
+    """Usable models (configuration, weights, intercept, threshold and ``more``) on the driver, ``size`` at a time."""
     group = []
-    for row in usable(models, dim).select(*CONFIG, "weights", "intercept", "threshold", "saved_at").toLocalIterator():
+    for row in usable(models, dim).select(*CONFIG, "weights", "intercept", "threshold", *more).toLocalIterator():
         group.append(row)
         if len(group) == size:
             yield group
