@@ -16,7 +16,9 @@ records in any order, and files that a lost task left behind are not listed in i
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -30,17 +32,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pawprint.llm.storage import text_batches
 from pawprint.session import local_path, work_dir
 from pawprint.tables import read_table
 
-#: Distinct words whose token ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Bytes of words, and of the runs of letters in them, whose token ids a worker remembers before it starts afresh.
+REMEMBERED_BYTES = 8 << 20
+#: Words that go to the tokenizer in one call.
+WORDS_AT_ONCE = 10_000
 #: Bytes of tokens in one batch of records that a reader returns.
 READ_BYTES = 8 << 20
 _HEAD, _ABOUT = "<QI", "<BBq"
-_known: dict[tuple[str, int], dict[bytes, bytes]] = {}
+#: Split pattern of tokenizers that encode letters apart from the punctuation around them.
+LETTERS_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: A word of Latin letters, with signs before and after it that join neither them nor a special token.
+_PLAIN = re.compile(r"([!-&(-/:;=?@\[-`{}~]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:;=?@\[-`{}~]*)")
 
 
 def masked_checksum(data: bytes) -> int:
@@ -59,23 +67,84 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+class WordEncoder:
+    """Token ids of words, packed in ``width`` bytes each, by a tokenizers JSON file.
+
+    Where the tokenizer lower-cases text and encodes letters apart from punctuation, words that
+    differ in case or outer punctuation alone share the encoding of their letters, which skips
+    the tokenizer's normalisation: it changes nothing in lower-case Latin letters.
+    """
+
+    def __init__(self, path: str, width: int) -> None:
+        self.kind, self.width = f"<u{width}", width
+        self.whole = _tokenizer(path)
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        steps = [(rules.get(key) or {}).get(name, []) for key, name in
+                 (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        self.letters = None
+        if [x["type"] for x in steps[0]] == ["NFC", "Replace", "Lowercase"] and len(steps[1]) == 2 and (
+                steps[1][0].get("pattern") == {"Regex": LETTERS_APART} and steps[1][1]["type"] == "ByteLevel"):
+            self.letters = Tokenizer(self.whole.model)
+            self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+        self.held = [0, 0]
+
+    def _ids(self, tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
+        for first in range(0, len(texts), WORDS_AT_ONCE):
+            some = texts[first:first + WORDS_AT_ONCE]
+            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, self.kind).tobytes()
+            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some)), "right") * self.width
+            start = 0
+            for end in ends.tolist():
+                yield ids[start:end]
+                start = end
+
+    def _learn(self, new: list[bytes]) -> None:
+        parts, plain, other = self.parts, [], []
+        for word in new:
+            match = self.letters and _PLAIN.fullmatch(word.decode())
+            if match:
+                plain.append(word)
+                plain += match.groups()
+            else:
+                other.append(word)
+        letters = [x.lower() for x in plain[2::4]]
+        for tokenizer, texts in ((self.letters, letters), (self.whole, plain[1::4] + plain[3::4])):
+            unknown = list(set(texts).difference(parts))
+            parts.update(zip(unknown, self._ids(tokenizer, unknown), strict=True))
+            self.held[1] += sum(map(len, unknown))
+        self.words.update(zip(plain[::4], [parts[a] + parts[b] + parts[c] for a, b, c in zip(
+            plain[1::4], letters, plain[3::4], strict=True)], strict=True))
+        self.words.update(zip(other, self._ids(self.whole, [x.decode() for x in other]), strict=True))
+        self.held[0] += sum(map(len, new))
+
+    def __call__(self, words: list[list[bytes]]) -> Iterator[bytes]:
+        """The token ids of each list of words in a row."""
+        if self.held[0] > REMEMBERED_BYTES:
+            self.words, self.held[0] = {}, 0
+        if self.held[1] > REMEMBERED_BYTES:
+            self.parts, self.held[1] = {"": b""}, 0
+        self._learn(list(set().union(*words).difference(self.words)))
+        known = self.words
+        for some in words:
+            yield b"".join([known[w] for w in some])
+
+
+@lru_cache(maxsize=4)
+def _encoder(path: str, width: int) -> WordEncoder:
+    return WordEncoder(path, width)
+
+
 def encode(texts: list[bytes | None], tokenizer: str, width: int) -> Iterator[bytes]:
     """Token ids of each text, packed in ``width`` bytes each.
 
     For tokenizers that drop white space and never join characters across it: their ids of a
     text are those of its words in a row, and frequent words are looked up instead of encoded.
     """
-    known = _known.setdefault((tokenizer, width), {})
-    words = [(text or b"").split() for text in texts]
-    new = list(set().union(*words).difference(known)) if words else []
-    if len(known) + len(new) > REMEMBERED_WORDS:
-        known.clear()
-        new = list(set().union(*words))
-    found = _tokenizer(tokenizer).encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-    kind = f"<u{width}"
-    known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(new, found, strict=True))
-    for some in words:
-        yield b"".join([known[w] for w in some])
+    return _encoder(tokenizer, width)([(text or b"").split() for text in texts])
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id",

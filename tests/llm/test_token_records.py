@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pawprint.llm import token_records
-from pawprint.llm.token_records import read_records, token_digests, write_records
+from pawprint.llm.token_records import encode, read_records, token_digests, write_records
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [None, "", "  \n", "Don't STOP!!\tnow\x0b12345", "été ́x", "a b c\x1cd \x1c", "ΟΔΟΣ ΣΑΣ Σ",
@@ -24,7 +24,7 @@ def _docs():
 
 
 def test_files_hold_whole_text_encodings_in_order(spark, scratch, monkeypatch):
-    monkeypatch.setattr(token_records, "REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(token_records, "REMEMBERED_BYTES", 60)
     rows = _docs()
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, record int").repartition(4)
     tokenizer, start, expected = Tokenizer.from_file(VOCABULARY), 0, []
@@ -35,6 +35,17 @@ def test_files_hold_whole_text_encodings_in_order(spark, scratch, monkeypatch):
     assert sorted(map(tuple, token_digests(docs, f"{scratch}/a", VOCABULARY, 2).collect()), key=lambda r: r[1]) == expected
 
 
+def test_words_encode_as_in_whole_texts():
+    rng = random.Random(8)
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    alphabet = ["a", "S", "t", "re", "LL", "É", "ß", "ÿ", "Ñ", "İ", "Σ", "×", "\u0301", "'", "\u2019", ".", ",", "(", ")", "<|", "|>",
+                "endoftext", "!", "-", "$", "%", "7", "_", "@", "\x85", "\xa0", " ", "\n"]
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 60))) for _ in range(5000)]
+    found = list(encode([t.encode() for t in texts], VOCABULARY, 2))
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_shuffled_reads_and_broken_records(spark, scratch):
     docs = spark.createDataFrame([(k, f"some text {k}") for k in range(50)], "doc_id long, text string")
     index = write_records(docs, f"{scratch}/a", VOCABULARY, 2)
