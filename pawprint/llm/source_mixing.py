@@ -88,14 +88,18 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: float = 3
         text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Say how often a mix of the sources takes each text: ``docs`` with size, source_size, target and repeats.
 
+    These four replace columns of the same names.
+
     ``weights`` has (source, weight); without it the sources weigh 1, 2, 3 and so on repeating, by
     code point and null last. A null source is a source of its own. Size is the number of words.
     Texts without words are never repeated more than the whole times of their source and add
     nothing. Rows alike in id and text are taken alike, so the choice is the same on every run.
     """
     place = F.xxhash64(F.lit(seed), F.col(id_col), F.xxhash64(text_col)).bitwiseAND(F.lit(2 ** 63 - 1))
-    docs = docs.withColumns({"size": word_count(F.col(text_col)), "place": place})
-    sized = stored(docs.select(F.col(source_col).alias("source"), "size", "place"), "mix-sizes")
+    others = [c for c in docs.columns if c not in ("size", "source_size", "target", "repeats")]
+    docs = docs.select(F.struct(*others).alias("doc"), F.col(source_col).alias("source"),
+                       word_count(F.col(text_col)).alias("size"), place.alias("place"))
+    sized = stored(docs.select("source", "size", "place"), "mix-sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     if weights is None:
         turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
@@ -107,9 +111,9 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: float = 3
     plan = plan.withColumnRenamed("source", "mix_source")
     once_more = F.when(F.col("size") * LARGE >= F.col("source_size"), F.array_contains("large", F.col("place"))).otherwise(
         F.col("place") <= F.col("until"))
-    return (docs.join(plan, F.col(source_col).eqNullSafe(F.col("mix_source")))
-            .withColumn("repeats", F.col("whole") + F.when(once_more & (F.col("size") > 0), 1).otherwise(0))
-            .drop("mix_source", "place", "weight", "whole", "until", "large"))
+    repeats = F.col("whole") + F.when(once_more & (F.col("size") > 0), 1).otherwise(0)
+    return docs.join(plan, F.col("source").eqNullSafe(F.col("mix_source"))).select(
+        "doc.*", "size", "source_size", "target", repeats.alias("repeats"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

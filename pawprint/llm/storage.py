@@ -7,7 +7,9 @@ from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 from functools import wraps
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pawprint.session import work_dir
 
@@ -34,6 +36,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a lasting number for every row, and that column's name.
+
+    The number is made of the row's file and its place there, so it needs neither a copy of the
+    texts nor equal splits in later reads. Only the names of the files are broadcast. Documents
+    that are not read straight from files are stored first.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = stored(docs, "rows")
+    row = "row_number"
+    while row in docs.columns:
+        row += "_"
+    placed = docs.select(F.struct(*docs.columns).alias("doc"), F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.row_index").alias("place"))
+    files = sorted(r[0] for r in placed.select("file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame([(f, k << 40) for k, f in enumerate(files)], "file string, first long")
+    return placed.join(F.broadcast(numbers), "file").select("doc.*", (F.col("first") + F.col("place")).alias(row)), row
+
+
 def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Store an operator's result and remove the tables that it stored on the way."""
 

@@ -79,7 +79,7 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, mined: DataFrame, url_col: str = "url") -> DataFrame:
-    """Add host, path, rule and verdict to ``pages``.
+    """Add host, path, rule and verdict to ``pages``, in place of columns of the same names.
 
     A rule (host, path, verdict) of the list fits its host and all subdomains if the URL's path
     starts with the rule's; the longest wins, and of equal ones the greatest. A URL that no
@@ -87,7 +87,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, mined: DataFrame, url_col: st
     are null URLs and those without ``://``.
     """
     url = F.col(url_col)
-    pages = pages.withColumns({"host": url_host(url), "path": url_path(url), "url_tokens": url_tokens(url)})
+    others = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    pages = pages.select(F.struct(*others).alias("page"), url_host(url).alias("host"), url_path(url).alias("path"),
+                         url_tokens(url).alias("url_tokens"))
     parts = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, k, F.size(parts)), "."))
     listed = rules.select(F.col("host").alias("domain"), F.struct(
@@ -100,8 +102,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, mined: DataFrame, url_col: st
             .withColumn("mined", F.lit("block")))
     best = F.array_max(F.filter("listed", lambda r: F.startswith(F.col("path"), r["path"])))
     return (pages.join(by_host, "host", "left").join(hits, "url_tokens", "left").withColumn("best", best)
-            .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", "mined", F.lit("allow"))})
-            .drop("best", "listed", "mined", "url_tokens"))
+            .select("page.*", "host", "path", "best.rule", F.coalesce("best.verdict", "mined", F.lit("allow")).alias("verdict")))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
