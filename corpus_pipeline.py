@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,35 +17,14 @@ from pawprint.llm.ngram_jaccard_join import near_duplicate_groups
 from pawprint.llm.phrase_index import contamination
 from pawprint.llm.quality_classifier import THRESHOLD, machine_of, score
 from pawprint.llm.source_mixing import mix
-from pawprint.llm.storage import stored
+from pawprint.llm.storage import numbered, stored
 from pawprint.llm.token_records import write_documents
 from pawprint.tables import read_table
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a lasting number for every row, and that column's name.
-
-    The number is made of the row's file and its place there, so it needs neither a copy of the
-    texts nor equal splits in later reads. Only the names of the files are broadcast. Documents
-    that are not read straight from files are stored first.
-    """
-    try:
-        docs.select("_metadata.row_index")
-    except AnalysisException:
-        docs = stored(docs, "rows")
-    row = "row_number"
-    while row in docs.columns:
-        row += "_"
-    placed = docs.select(F.struct(*docs.columns).alias("doc"), F.col("_metadata.file_path").alias("file"),
-                         F.col("_metadata.row_index").alias("place"))
-    files = sorted(r[0] for r in placed.select("file").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame([(f, k << 40) for k, f in enumerate(files)], "file string, first long")
-    return placed.join(F.broadcast(numbers), "file").select("doc.*", (F.col("first") + F.col("place")).alias(row)), row
-
-
 def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``docs`` but those whose numbers ``rejected`` returns, given (doc_id, text) with numbers as ids."""
-    rows, row = _numbered(docs)
+    rows, row = numbered(docs)
     found = rejected(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row))
     # The numbers grow with the corpus, so they are never broadcast.
     return rows.join(found.hint("merge"), row, "left_anti").select(docs.columns)
@@ -70,8 +48,8 @@ def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out or repeat documents so that the sources reach their target weights."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("repeats")))
-    return mix(docs).withColumn("copy", copies).select(docs.columns)
+    mixed = mix(docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("kept_row")))
+    return mixed.select("kept_row", F.explode(F.array_repeat(F.lit(0), F.col("repeats")))).select("kept_row.*")
 
 
 def token_records(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
