@@ -17,7 +17,7 @@ from pawprint.operators import photos as photo_ops
 from pawprint.operators import runs as run_ops
 from pawprint.operators import samples as sample_ops
 from pawprint.plans import experiments as exp
-from pawprint.plans import extraction, ingest, recognition, report, tuning, upkeep
+from pawprint.plans import archive, extraction, ingest, recognition, report, tuning, upkeep
 from pawprint.session import work_dir
 from pawprint.sources import feature_lines as fl
 from pawprint.sources import model_store as ms
@@ -382,6 +382,11 @@ def recalibrate_thresholds(spark: SparkSession, root: str) -> DataFrame:
     return tuning.recalibrate_thresholds(models_of(spark, root), samples_of(spark, root))
 
 
+def reproduce_recorded_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every recorded experiment run again on the samples of today, next to its recorded error."""
+    return archive.reproduce_runs(deduped_runs(spark, root), samples_of(spark, root))
+
+
 def retrain_stale_models(spark: SparkSession, root: str) -> DataFrame:
     """Retrain the stored models whose training samples were written after them."""
     return upkeep.retrain_stale_models(_store(spark, root, "retrain_stale_models"), samples_of(spark, root))

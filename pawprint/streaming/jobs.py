@@ -1,14 +1,13 @@
 """Structured Streaming versions of the ingest, extraction and report jobs.
 
 Each job reads arriving Parquet files with ``readStream`` and handles every
-micro-batch in ``foreachBatch``: it writes the batch's partial result (a
-per-key aggregate of that batch alone) under ``<out>/changes/batch=<id>``,
-overwriting that folder if the batch is replayed, and appends quarantined
-rows the same way. The current table is the changes folded once more with the
-same aggregate, so it equals the batch job whatever the arrival order or
-batch sizes. The checkpoint folder keeps the source progress, so a restart
-neither loses nor repeats input, and a replayed batch rewrites its own folder
-instead of adding to it.
+micro-batch in ``foreachBatch``. Samples and runs are stored as tables that each
+batch updates by key. Counts and photo features write the batch's own result
+under a folder named by the batch id, which a replay overwrites, and add the
+folders up when they are read; quarantined rows are kept the same way. Results
+equal those of the batch jobs whatever the arrival order or batch sizes. The
+checkpoint folder keeps the source progress, so a restart neither loses nor
+repeats input.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from pawprint.operators.samples import KEY
 from pawprint.session import has_files
 from pawprint.sources import feature_lines as fl
 from pawprint.sources import run_files as rf
+from pawprint.streaming.upserts import UpsertTable
 
 
 def stream_parquet(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -63,35 +63,37 @@ def _newest_first():
     return F.struct((-F.unix_micros("written_at")).alias("t"), F.col("file_path"), F.col("line_no"))
 
 
+SAMPLES = ("class_name string, sample_index int, features array<double>, file_path string, written_at timestamp, "
+           "line_no int, n_rows bigint")
+
+
 def _fold_samples(rows: DataFrame) -> DataFrame:
-    """Fold partial winners: newest version wins, row counts add up."""
-    payload = F.struct("features", "file_path", "written_at")
+    """One row per sample: the newest version wins, row counts add up.
+
+    The winner's line number is kept, so ties across batches resolve as in the batch job.
+    """
+    payload = ("features", "file_path", "written_at", "line_no")
     return rows.groupBy(*KEY).agg(
-        F.min_by(payload, _newest_first()).alias("_w"), F.sum("n_rows").alias("n_rows")
-    ).select(*KEY, "_w.features", "_w.file_path", "_w.written_at", "n_rows")
+        F.min_by(F.struct(*payload), _newest_first()).alias("_w"), F.sum("n_rows").alias("n_rows")
+    ).select(*KEY, *(f"_w.{c}" for c in payload), "n_rows")
+
+
+def samples_table(spark: SparkSession, out_dir: str) -> UpsertTable:
+    """The samples table that :func:`stream_feature_files` keeps under ``out_dir``."""
+    return UpsertTable(spark, f"{out_dir}/samples", KEY, _fold_samples)
 
 
 def stream_feature_files(lines: DataFrame, out_dir: str) -> DataFrame:
     """Upsert arriving feature lines into the samples table; returns the table."""
-    spark = lines.sparkSession
+    table = samples_table(lines.sparkSession, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fl.quarantine_feature_lines(batch).write.mode("overwrite").parquet(
             _batch_path(out_dir, "quarantine", batch_id))
-        parsed = fl.parse_feature_lines(batch).withColumn("n_rows", F.lit(1).cast("bigint"))
-        # Keep the winner's line number so ties across batches resolve as in the batch job.
-        winners = parsed.groupBy(*KEY).agg(
-            F.min_by(F.struct("features", "file_path", "written_at", "line_no"), _newest_first()).alias("_w"),
-            F.sum("n_rows").alias("n_rows"),
-        ).select(*KEY, "_w.features", "_w.file_path", "_w.written_at", "_w.line_no", "n_rows")
-        winners.write.mode("overwrite").parquet(_batch_path(out_dir, "changes", batch_id))
+        table.upsert(fl.parse_feature_lines(batch).withColumn("n_rows", F.lit(1).cast("bigint")), batch_id)
 
     _run(lines, handle, f"{out_dir}/_checkpoint")
-    changes = _read_parts(spark, out_dir, "changes")
-    if changes is None:
-        return spark.createDataFrame([], "class_name string, sample_index int, features array<double>, "
-                                         "file_path string, written_at timestamp, n_rows bigint")
-    return _fold_samples(changes)
+    return table.read(SAMPLES).drop("line_no")
 
 
 def stream_extraction_counts(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -117,24 +119,26 @@ def stream_extraction_counts(lines: DataFrame, out_dir: str) -> DataFrame:
 # Run files -> runs table
 # --------------------------------------------------------------------------
 
+RUNS = ("class1 string, class2 string, nb_training_data int, error double, iteration_model int, training_duration double, "
+        "prediction_duration double, total_duration double, run_ts timestamp, file_name string, position int")
+
+
+def runs_table(spark: SparkSession, out_dir: str) -> UpsertTable:
+    """The table of de-duplicated runs that :func:`stream_run_report` keeps under ``out_dir``."""
+    return UpsertTable(spark, f"{out_dir}/runs", run_ops.RUN_KEY, run_ops.dedupe_runs)
+
+
 def stream_run_report(files: DataFrame, out_dir: str) -> DataFrame:
-    """Upsert records of arriving result files into the de-duplicated runs table."""
-    spark = files.sparkSession
+    """Upsert records of arriving result files into the de-duplicated runs table; returns the table."""
+    table = runs_table(files.sparkSession, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rf.quarantine_run_files(batch).write.mode("overwrite").parquet(
             _batch_path(out_dir, "quarantine", batch_id))
-        run_ops.dedupe_runs(rf.scan_run_files(batch)).write.mode("overwrite").parquet(
-            _batch_path(out_dir, "changes", batch_id))
+        table.upsert(rf.scan_run_files(batch), batch_id)
 
     _run(files, handle, f"{out_dir}/_checkpoint")
-    changes = _read_parts(spark, out_dir, "changes")
-    if changes is None:
-        return spark.createDataFrame([], "class1 string, class2 string, nb_training_data int, error double, "
-                                         "iteration_model int, training_duration double, "
-                                         "prediction_duration double, total_duration double, "
-                                         "run_ts timestamp, file_name string, position int")
-    return run_ops.dedupe_runs(changes.drop("batch"))
+    return table.read(RUNS)
 
 
 def hourly_run_counts(files: DataFrame, out_dir: str) -> DataFrame:
