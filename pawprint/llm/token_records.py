@@ -39,7 +39,7 @@ from pawprint.session import local_path, work_dir
 from pawprint.tables import read_table
 
 #: Bytes of words, and of the runs of letters in them, whose token ids a worker remembers before it starts afresh.
-REMEMBERED_BYTES = 8 << 20
+REMEMBERED_BYTES = 3 << 20
 #: Words that go to the tokenizer in one call.
 WORDS_AT_ONCE = 10_000
 #: Bytes of tokens in one batch of records that a reader returns.
