@@ -74,20 +74,27 @@ def shared_and_separate_sweeps(samples: DataFrame, class1: str, class2: str = AL
     """
     cells = [svm.Experiment(class1, class2, n, it) for it in dict.fromkeys(iterations) for n in dict.fromkeys(ns)]
     rows = materialize(_experiment_rows(samples, cells))
+    training = None
     out = []
     try:
-        shared = svm.train_many(rows, cells, dim)
-        for e in cells:
-            pair = [(e, shared[e].weights), (e, svm.train_many(rows, [e], dim)[e].weights)]
+        # Training reads few of the rows over and over; all models then meet the test rows in the same passes.
+        training = materialize(rows.where(F.col("sample_index") <= max((e.n for e in cells), default=0)))
+        shared = svm.train_many(training, cells, dim)
+        alone = {e: svm.train_many(training, [e], dim)[e] for e in cells}
+        for start in range(0, len(cells), svm.MAX_MODELS_PER_PASS // 2):
+            some = cells[start:start + svm.MAX_MODELS_PER_PASS // 2]
+            models = [(e, trained[e].weights) for e in some for trained in (shared, alone)]
             with small_arrow_batches(samples.sparkSession):
-                agreed = svm.agreement_counts(rows, _bank(pair), [(0, 1)], dim)
-            scored = _score(rows, [(k, e, (w, 0.0, 0.0)) for k, (_, w) in enumerate(pair)], dim)
-            total, same = agreed.get(0, (0, 0))
-            differs = float(np.abs(pair[0][1] - pair[1][1]).max())
-            out.append((e.n, e.iterations, total, scored[0].wrong, scored[1].wrong, differs,
-                        total == same and differs <= 1e-6))
+                agreed = svm.agreement_counts(rows, _bank(models), [(2 * k, 2 * k + 1) for k in range(len(some))], dim)
+            scored = _score(rows, [(k, e, (w, 0.0, 0.0)) for k, (e, w) in enumerate(models)], dim)
+            for k, e in enumerate(some):
+                total, same = agreed.get(k, (0, 0))
+                differs = float(np.abs(shared[e].weights - alone[e].weights).max())
+                out.append((e.n, e.iterations, total, scored[2 * k].wrong, scored[2 * k + 1].wrong, differs,
+                            total == same and differs <= 1e-6))
     finally:
-        release(rows)
+        for table in filter(None, (training, rows)):
+            release(table)
     return samples.sparkSession.createDataFrame(
         out, "nb_training_data int, iteration_model int, test_rows long, shared_wrong long, serial_wrong long, "
              "max_weight_diff double, equal boolean")

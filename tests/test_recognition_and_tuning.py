@@ -168,3 +168,12 @@ def test_stale_models_are_replaced_once(spark, scratch, monkeypatch):
 def test_shared_and_separate_training_agree(spark):
     cells = tuning.shared_and_separate_sweeps(_frame(spark, _rows(5)), "a", "All", [3, 6], [2, 5], DIM).collect()
     assert len(cells) == 4 and all(r["equal"] and r["shared_wrong"] == r["serial_wrong"] for r in cells)
+
+
+def test_all_cells_of_a_sweep_meet_the_test_rows_together(spark, monkeypatch):
+    passes = []
+    for name in ("agreement_counts", "score_counts"):
+        monkeypatch.setattr(svm, name, lambda *args, name=name, count=getattr(svm, name): (passes.append(name), count(*args))[1])
+    cells = tuning.shared_and_separate_sweeps(_frame(spark, _rows(5)), "a", "All", [3, 6], [2, 5], DIM).collect()
+    assert len(cells) == 4 and all(r["equal"] for r in cells)
+    assert sorted(passes) == ["agreement_counts", "score_counts"]
