@@ -52,6 +52,8 @@ MAX_MODELS_PER_PASS = 1024
 MODELS_PER_SLICE = 32
 #: Rows of a batch multiplied at once inside a task.
 ROWS_PER_PRODUCT = 1024
+#: Margins that a task holds at once where it keeps them row by row.
+MARGINS_AT_ONCE = 1 << 17
 #: Blocks of packed training rows that a worker receives at once.
 BLOCKS_PER_BATCH = 1
 
@@ -268,13 +270,19 @@ def _score_kernel(bc, dim: int, split: str):
     return run
 
 
+def _rows_at_once(n_models: int) -> int:
+    """Rows to multiply at once, so that the margins take the same memory for any number of models."""
+    return max(1, min(ROWS_PER_PRODUCT, MARGINS_AT_ONCE // max(1, n_models)))
+
+
 def _rows_kernel(bc, dim: int, split: str | None):
     """One output row per (selected row, model): label, margin and prediction."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         s = bc.value
+        n_rows = _rows_at_once(len(s["c1"]))
         for batch in batches:
-            for start in range(0, len(batch), ROWS_PER_PRODUCT):
-                part = batch.slice(start, ROWS_PER_PRODUCT)
+            for start in range(0, len(batch), n_rows):
+                part = batch.slice(start, n_rows)
                 names, idx, x = _batch_arrays(part, dim)
                 if split is None:
                     member, sign = _selection(names, idx, s["codes"], s["c1"], s["c2"],
@@ -523,9 +531,10 @@ def _agreement_kernel(bc, dim: int):
         s = bc.value
         a, b = s["pair_a"], s["pair_b"]
         acc = np.zeros((len(a), 2), dtype=np.int64)
+        n_rows = _rows_at_once(max(len(a), len(s["c1"])))
         for batch in batches:
-            for start in range(0, len(batch), ROWS_PER_PRODUCT):
-                part = batch.slice(start, ROWS_PER_PRODUCT)
+            for start in range(0, len(batch), n_rows):
+                part = batch.slice(start, n_rows)
                 names, idx, x = _batch_arrays(part, dim)
                 member, _ = _selection(names, idx, s["codes"], s["c1"], s["c2"], s["rest"], s["n"], train=False)
                 pred = _predict(x @ s["w"].T + s["b"][None, :], s["thr"])

@@ -1,9 +1,12 @@
 import math
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pawprint.operators import samples as so
+from pawprint.operators import svm
 from pawprint.plans import report
 from pawprint.sources.feature_lines import parse_feature_lines
 from pawprint.sources.model_store import latest_models
@@ -142,3 +145,11 @@ def test_sample_drift_matches_numpy(spark, data_root):
         assert math.isclose(got[key]["l2_distance"], l2, rel_tol=1e-9)
         assert math.isclose(got[key]["max_abs_diff"], mx, rel_tol=1e-12)
         assert got[key]["n_changed"] == changed
+
+
+def test_margins_of_many_models_leave_a_worker_in_parts():
+    n = 2000
+    bank = svm.ModelBank(["a"] * n, ["All"] * n, np.zeros(n), np.ones((n, 1)), np.zeros(n), np.zeros(n))
+    rows = pa.record_batch({"class_name": ["a"] * 300, "sample_index": list(range(1, 301)), "features": [[1.0]] * 300})
+    sizes = [len(b) for b in svm._rows_kernel(SimpleNamespace(value=svm._bank_state(bank)), 1, "test")([rows])]
+    assert sum(sizes) == 300 * n and max(sizes) <= svm.MARGINS_AT_ONCE
