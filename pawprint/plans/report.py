@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import combinations, groupby, product
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -203,33 +206,50 @@ def margin_quantiles(models: DataFrame, samples: DataFrame, accuracy: int = 1000
     return out
 
 
+def _comparisons(models: Iterable, size: int) -> Iterator[tuple[list, list[tuple[int, int]]]]:
+    """Models, ``size`` at most, and the pairs of their places to compare, from models sorted by configuration.
+
+    Models are compared if they differ in nothing but the iteration count. Those without a partner are left out.
+    """
+    held, pairs = [], []
+    for _, same in groupby(models, key=lambda m: (m["class1"], m["class2"], m["nb_training_data"])):
+        same = list(same)
+        parts = [same[k:k + size // 2] for k in range(0, len(same), size // 2)]
+        for i, first in enumerate(parts):
+            for second in parts[i:]:
+                if first is second:
+                    some, places = first, combinations(range(len(first)), 2)
+                else:
+                    some, places = first + second, product(range(len(first)), range(len(first), len(first) + len(second)))
+                places = [(a, b) for a, b in places if some[a]["iteration_model"] < some[b]["iteration_model"]]
+                if not places:
+                    continue
+                if len(held) + len(some) > size:
+                    yield held, pairs
+                    held, pairs = [], []
+                pairs += [(len(held) + a, len(held) + b) for a, b in places]
+                held += some
+    if pairs:
+        yield held, pairs
+
+
 def model_agreement(models: DataFrame, samples: DataFrame) -> DataFrame:
     """How often models of one experiment, trained for different iteration counts, agree on test rows."""
     spark = samples.sparkSession
-    hard = models.where(F.col("threshold").isNotNull())
-    group_rows = [m for g in model_groups(hard, MODELS_PER_GROUP) for m in g]
-    by_experiment: dict = {}
-    for i, m in enumerate(group_rows):
-        by_experiment.setdefault((m["class1"], m["class2"], m["nb_training_data"]), []).append(i)
-    pairs = []
-    for idxs in by_experiment.values():
-        idxs = sorted(idxs, key=lambda i: group_rows[i]["iteration_model"])
-        for x in range(len(idxs)):
-            for y in range(x + 1, len(idxs)):
-                if group_rows[idxs[x]]["iteration_model"] < group_rows[idxs[y]]["iteration_model"]:
-                    pairs.append((idxs[x], idxs[y]))
-    schema = ("class1 string, class2 string, nb_training_data int, iter_a int, iter_b int, test_rows long, "
-              "n_agree long, agreement double")
-    if not pairs:
-        return spark.createDataFrame([], schema)
-    counts = svm.agreement_counts(samples, _bank(group_rows), pairs, USABLE_DIM)
+    hard = usable(models.where(F.col("threshold").isNotNull())).select(*CONFIG, "weights", "intercept", "threshold")
+    samples = materialize(samples.select("class_name", "sample_index", "features"))
     rows = []
-    for p, (a, b) in enumerate(pairs):
-        t, agree = counts.get(p, (0, 0))
-        ma, mb = group_rows[a], group_rows[b]
-        rows.append((ma["class1"], ma["class2"], ma["nb_training_data"], ma["iteration_model"],
-                     mb["iteration_model"], t, agree, agree / t if t else None))
-    return spark.createDataFrame(rows, schema)
+    try:
+        for held, pairs in _comparisons(hard.orderBy(*CONFIG).toLocalIterator(), MODELS_PER_GROUP):
+            with small_arrow_batches(spark):
+                counts = svm.agreement_counts(samples, _bank(held), pairs, USABLE_DIM)
+            for p, (a, b) in enumerate(pairs):
+                t, agree = counts.get(p, (0, 0))
+                rows.append((*(held[a][c] for c in CONFIG), held[b]["iteration_model"], t, agree, agree / t if t else None))
+    finally:
+        release(samples)
+    return spark.createDataFrame(rows, "class1 string, class2 string, nb_training_data int, iter_a int, iter_b int, "
+                                       "test_rows long, n_agree long, agreement double")
 
 
 def train_svm(samples: DataFrame, class1: str, class2: str = ALL_CLASSES, n: int = DEFAULT_THRESHOLD,

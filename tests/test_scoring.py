@@ -147,6 +147,15 @@ def test_sample_drift_matches_numpy(spark, data_root):
         assert got[key]["n_changed"] == changed
 
 
+def test_agreement_takes_bounded_groups_and_misses_no_pair():
+    models = [{"class1": "a", "class2": c, "nb_training_data": 5, "iteration_model": k}
+              for c, n in (("b", 3), ("c", 1), ("d", 11), ("e", 2)) for k in range(n)]
+    groups = list(report._comparisons(models, 6))
+    assert max(len(held) for held, _ in groups) <= 6
+    found = [(held[a]["class2"], held[a]["iteration_model"], held[b]["iteration_model"]) for held, pairs in groups for a, b in pairs]
+    assert sorted(found) == [(c, a, b) for c, n in (("b", 3), ("d", 11), ("e", 2)) for a in range(n) for b in range(a + 1, n)]
+
+
 def test_margins_of_many_models_leave_a_worker_in_parts():
     n = 2000
     bank = svm.ModelBank(["a"] * n, ["All"] * n, np.zeros(n), np.ones((n, 1)), np.zeros(n), np.zeros(n))
