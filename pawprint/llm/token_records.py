@@ -26,7 +26,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from pawprint.llm.storage import text_batches
-from pawprint.session import local_path, work_dir
+from pawprint.session import file_system, work_dir
 from pawprint.tables import read_table
 
 #: Bytes of words, and of the runs of letters in them, whose token ids a worker remembers before it starts afresh.
@@ -56,11 +55,6 @@ def masked_checksum(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system of a folder named by path or URI, and the folder's path there."""
-    return pyarrow.fs.FileSystem.from_uri(local_path(folder))
-
-
 @lru_cache(maxsize=4)
 def _tokenizer(path: str) -> Tokenizer:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

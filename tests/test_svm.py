@@ -1,4 +1,5 @@
 import math
+import pickle
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -89,3 +90,22 @@ def test_mirrored_pair_matches_brute_force(spark, data_root):
     s = np.array([2 * r["label"] - 1 for r in rows])
     w, t = brute_force(x, s, 20)
     assert got.iterations_run == t and np.allclose(got.weights, w, rtol=1e-9, atol=1e-12)
+
+
+def test_passes_send_no_weights_to_the_driver(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    df = _frame(spark, [(c, i, x.tolist()) for c in "abcd" for i, x in enumerate(rng.normal(size=(5, 256)))])
+    received = []
+
+    def watched(action):
+        def run(self):
+            received.append(len(pickle.dumps(action(self))))
+            return action(self)
+        return run
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(type(df), name, watched(getattr(type(df), name)))
+    exps = [svm.Experiment(a, b, 3, 6) for a in "abcd" for b in "abcd" if a < b]
+    trained = svm.train_many(df, exps, dim=256)
+    assert all(trained[e].iterations_run == 6 and trained[e].weights.any() for e in exps)
+    assert received and max(received) < len(exps) * 256 * 8 / 4
