@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pawprint.operators import svm
 from pawprint.operators.samples import latest_samples, train_split
+from pawprint.session import materialize
 from pawprint.sources.feature_lines import parse_feature_lines
 from pawprint.tables import read_table
 
@@ -109,3 +110,16 @@ def test_passes_send_no_weights_to_the_driver(spark, monkeypatch):
     trained = svm.train_many(df, exps, dim=256)
     assert all(trained[e].iterations_run == 6 and trained[e].weights.any() for e in exps)
     assert received and max(received) < len(exps) * 256 * 8 / 4
+
+
+def test_a_pass_has_no_more_tasks_for_more_partitions(spark, monkeypatch):
+    parts, step = [], svm._step
+    monkeypatch.setattr(svm, "_step", lambda blocks, *rest: parts.append(blocks.rdd.getNumPartitions()) or step(blocks, *rest))
+    monkeypatch.setattr(svm, "materialize", lambda df, *rest: materialize(df.repartition(40), *rest))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        model = svm.train_many(_frame(spark, TWO_ROWS * 50), [svm.Experiment("a", "b", 10, 2)], dim=2)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert np.allclose(next(iter(model.values())).weights, [-0.99292893, 0.99292893])
+    assert max(parts) <= 2 * spark.sparkContext.defaultParallelism
