@@ -39,6 +39,8 @@ from pawprint.tables import read_table
 
 #: Bytes of words, and of the runs of letters in them, whose token ids a worker remembers before it starts afresh.
 REMEMBERED_BYTES = 3 << 20
+#: Bytes of texts whose words are held at once, each as an object of its own.
+SPLIT_BYTES = 1 << 20
 #: Words that go to the tokenizer in one call.
 WORDS_AT_ONCE = 10_000
 #: Bytes of tokens in one batch of records that a reader returns.
@@ -138,7 +140,15 @@ def encode(texts: list[bytes | None], tokenizer: str, width: int) -> Iterator[by
     For tokenizers that drop white space and never join characters across it: their ids of a
     text are those of its words in a row, and frequent words are looked up instead of encoded.
     """
-    return _encoder(tokenizer, width)([(text or b"").split() for text in texts])
+    encoder, words, held = _encoder(tokenizer, width), [], 0
+    for text in texts:
+        size = len(text or b"")
+        if words and held + size > SPLIT_BYTES:
+            yield from encoder(words)
+            words, held = [], 0
+        words.append((text or b"").split())
+        held += size
+    yield from encoder(words)
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id",

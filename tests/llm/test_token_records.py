@@ -46,6 +46,21 @@ def test_words_encode_as_in_whole_texts():
         assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_of_few_texts_are_held_at_once(monkeypatch):
+    monkeypatch.setattr(token_records, "SPLIT_BYTES", 100)
+    texts, held = [b"some words " * k for k in (3, 0, 5, 20, 1, 8, 9)] + [None], []
+    expected = list(encode(texts, VOCABULARY, 2))
+    whole = token_records.WordEncoder(VOCABULARY, 2)
+
+    def noted(words):
+        held.append([len(w) for w in words])
+        return whole(words)
+
+    monkeypatch.setattr(token_records, "_encoder", lambda *_: noted)
+    assert list(encode(texts, VOCABULARY, 2)) == expected == list(whole([(x or b"").split() for x in texts]))
+    assert held == [[6, 0, 10], [40], [2, 16], [18, 0]]
+
+
 def test_shuffled_reads_and_broken_records(spark, scratch):
     docs = spark.createDataFrame([(k, f"some text {k}") for k in range(50)], "doc_id long, text string")
     index = write_records(docs, f"{scratch}/a", VOCABULARY, 2)
