@@ -123,3 +123,14 @@ def test_a_pass_has_no_more_tasks_for_more_partitions(spark, monkeypatch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert np.allclose(next(iter(model.values())).weights, [-0.99292893, 0.99292893])
     assert max(parts) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_short_runs_do_not_wait_for_long_ones_of_other_groups(spark, monkeypatch):
+    passes, step = [], svm._step
+    monkeypatch.setattr(svm, "_step", lambda *args: passes.append(1) or step(*args))
+    monkeypatch.setattr(svm, "MAX_MODELS_PER_PASS", 2)
+    exps = [svm.Experiment("a", "b", n, iterations) for n, iterations in ((10, 6), (11, 1), (12, 2), (13, 5))]
+    out = svm.train_many(_frame(spark, TWO_ROWS), exps, dim=2)
+    assert [out[e].iterations_run for e in exps] == [6, 1, 2, 5]
+    assert np.allclose(out[exps[2]].weights, [-0.99292893, 0.99292893])
+    assert len(passes) == 6 + 2
